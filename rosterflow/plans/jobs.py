@@ -8,6 +8,8 @@ session's shared folder first and return what readers then see.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,15 @@ from rosterflow.config import DEFAULT_RULES
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.enrich import age_band
 from rosterflow.functions import text as text_rules
-from rosterflow.operators import audit, dedup, enrolment, gold, ingest, quality
+from rosterflow.functions.enrich import row_hash
+from rosterflow.operators import audit, dedup, enrolment, gold, ingest, models, quality
+from rosterflow.operators import conform as conform_ops
 from rosterflow.operators.scope import NameList
+from rosterflow.plans import stages
 from rosterflow.plans.layers import RosterLayers
+from rosterflow.plans.stages import RunContext
+from rosterflow.session import shared_dir
+from rosterflow.sources import layers as io
 
 
 def _layers(spark: SparkSession, base_dir: str) -> RosterLayers:
@@ -143,13 +151,6 @@ def cutoff_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.cutoff_years(_layers(spark, base_dir).master)
 
 
-def audit_missing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing-row audit against a master from which rows whose ID ends in 7 were removed."""
-    layers = _layers(spark, base_dir)
-    reduced = layers.master.where(~F.col("ID_PCTE").endswith("7"))
-    return audit.missing_by_period(layers.raw, layers.silver, reduced, layers.scope)
-
-
 # --- analytics over the master -------------------------------------------------
 
 def september_enrolment_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,3 +332,113 @@ def fuzzy_centre_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest catalogue centre for each unknown cleaned centre name."""
     layers = _layers(spark, base_dir)
     return quality.fuzzy_centre_matching(layers.silver, layers.centres, layers.catalogue)
+
+
+# --- jobs that write the layers ------------------------------------------------------
+
+def _new_run(spark: SparkSession) -> RunContext:
+    """A run writing under a fresh folder of the session's shared folder."""
+    return RunContext(spark, f"{shared_dir(spark)}/rosterflow-runs/{uuid.uuid4().hex}")
+
+
+def landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every input file into the raw layer and the ledger; return the raw rows written."""
+    layers = _layers(spark, base_dir)
+    ctx = _new_run(spark)
+    stages.run_ingest(ctx, layers.lines, layers.files)
+    return io.read_raw(spark, ctx.paths.raw)
+
+
+def ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every input file and return the ledger rows the load appended."""
+    layers = _layers(spark, base_dir)
+    ctx = _new_run(spark)
+    stages.run_ingest(ctx, layers.lines, layers.files)
+    return io.read_ledger(spark, ctx.paths.ledger)
+
+
+def silver_conform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and conform every input file; return the cleaned layer written."""
+    layers = _layers(spark, base_dir)
+    ctx = _new_run(spark)
+    stages.run_ingest(ctx, layers.lines, layers.files)
+    stages.run_conform(ctx)
+    return io.read_clean(spark, ctx.paths.clean)
+
+
+def _published(spark: SparkSession, base_dir: str) -> tuple[RosterLayers, RunContext]:
+    layers = _layers(spark, base_dir)
+    ctx = _new_run(spark)
+    stages.run_ingest(ctx, layers.lines, layers.files)
+    stages.run_conform(ctx)
+    stages.run_publish(ctx, layers.centres)
+    return layers, ctx
+
+
+def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, conform and publish; return the master snapshot readers now see."""
+    _, ctx = _published(spark, base_dir)
+    return io.read_latest_snapshot(spark, ctx.paths.master)
+
+
+def cutoff_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, conform and publish; return the rows of the yearly September extracts written."""
+    _, ctx = _published(spark, base_dir)
+    if not io.FileSystem(spark).exists(ctx.paths.extracts):
+        return io.read_latest_snapshot(spark, ctx.paths.master).limit(0)
+    return io.read_extracts(spark, ctx.paths.extracts)
+
+
+def layer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, conform, publish and audit; return the audit report written."""
+    layers, ctx = _published(spark, base_dir)
+    return stages.run_audit(ctx, layers.centres)
+
+
+def roster_full_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole load over every input file; return the run totals."""
+    layers = _layers(spark, base_dir)
+    return stages.full_run(_new_run(spark), layers.lines, layers.files, layers.centres)
+
+
+def layer_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole load and check the accounting identities between its layers."""
+    layers = _layers(spark, base_dir)
+    ctx = _new_run(spark)
+    stages.full_run(ctx, layers.lines, layers.files, layers.centres)
+    raw = io.read_raw(spark, ctx.paths.raw)
+    silver = io.read_clean(spark, ctx.paths.clean)
+    master = io.read_latest_snapshot(spark, ctx.paths.master)
+    scope = layers.scope
+    ranked = dedup.rank_copies(dedup.copies_per_file(dedup.with_fingerprint(silver)))
+    return audit.layer_invariants(
+        ledger=io.read_ledger(spark, ctx.paths.ledger),
+        raw=raw,
+        silver=silver,
+        blank_ids=conform_ops.blank_id_rows(raw),
+        master_with_hash=master.withColumn("ROW_HASH", row_hash(DEFAULT_RULES)),
+        quarantine=io.read_latest_quarantine(spark, ctx.paths.quarantine),
+        out_of_scope=gold.out_of_scope_survivors(dedup.survivors(ranked), scope),
+        audit=stages.audit_frame(ctx, layers.centres),
+    )
+
+
+# --- models ----------------------------------------------------------------------------
+
+def rejection_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejection probability of every 2025 survivor, learnt from survivors up to 2024."""
+    layers = _layers(spark, base_dir)
+    enriched = gold.enrich(layers.survivors, layers.scope)
+    return models.rejection_risk(enriched, last_train_year=2024, score_year=2025)
+
+
+def enrolment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly persons per centre for July to December 2025, fitted on months up to June 2025."""
+    monthly = enrolment.monthly_enrolment_by_centre(_layers(spark, base_dir).master)
+    return models.forecast_enrolment(monthly, fit_end=(2025, 6), horizon=6)
+
+
+def centre_transfer_stationary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-run share of persons per centre implied by month-to-month movements."""
+    transitions = models.single_centre_transitions(_layers(spark, base_dir).master)
+    return models.stationary_distribution(transitions)

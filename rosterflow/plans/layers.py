@@ -16,23 +16,25 @@ from rosterflow.config import DEFAULT_RULES, RosterRules
 from rosterflow.operators import conform as conform_ops
 from rosterflow.operators import dedup, gold, ingest
 from rosterflow.operators.scope import NameList, catalogue_names, network_scope
+from rosterflow.session import prepare
 from rosterflow.sources.tables import LandingTables
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` over at least the session's default parallelism.
 
     A scan of few large row groups yields fewer tasks than cores, and all
     per-row cleaning before the first shuffle would run on those few tasks.
-    Only such a scan is repartitioned (round-robin, which Spark sorts first
-    so a retried task sees the same rows, and which lets unused wide columns
-    be pruned before the shuffle); a scan that is already wide enough is
-    returned as it is, so large inputs pay no extra shuffle.
+    Only such a scan is repartitioned: by ``keys`` when given (rows of one
+    landing file stay together, so partitioned writes make one file per
+    landing file and period rather than one per task), round-robin
+    otherwise.  A scan that is already wide enough is returned as it is, so
+    large inputs pay no extra shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 class RosterLayers:
@@ -42,6 +44,7 @@ class RosterLayers:
         self.tables = tables
         self.rules = rules
         self._lines = lines
+        prepare(tables.spark)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, rules: RosterRules = DEFAULT_RULES) -> RosterLayers:
@@ -55,7 +58,7 @@ class RosterLayers:
     @cached_property
     def lines(self) -> DataFrame:
         """Raw data lines with their path; by default the roster_rows table."""
-        return spread(self._lines if self._lines is not None else self.tables.roster_rows)
+        return spread(self._lines if self._lines is not None else self.tables.roster_rows, "source_path")
 
     @cached_property
     def files(self) -> DataFrame:

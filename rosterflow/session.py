@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on: UTC so dates never shift, AQE to size shuffles
 # and split skewed joins at run time.
 JOB_SETTINGS: dict[str, str] = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,22 @@ JOB_SETTINGS: dict[str, str] = {
 }
 
 
+# Runtime settings every job applies to its session.  Constraint inference
+# copies the cleaning expressions into every join condition it can, and on
+# plans with many wide projections that analysis grows faster than the plan;
+# the jobs state their filters explicitly and do not need it.
+RUNTIME_SETTINGS: dict[str, str] = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply :data:`RUNTIME_SETTINGS` to a session the jobs run in."""
+    for key, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str | None = None, app: str = "rosterflow", **conf: str) -> SparkSession:
     """A session with :data:`JOB_SETTINGS` plus ``conf`` (dots written as '__')."""
     builder = SparkSession.builder.appName(app)
@@ -25,7 +42,7 @@ def build_session(master: str | None = None, app: str = "rosterflow", **conf: st
         builder = builder.master(master)
     for key, value in {**JOB_SETTINGS, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    return prepare(builder.getOrCreate())
 
 
 def shared_dir(spark: SparkSession) -> str:
