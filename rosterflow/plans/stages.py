@@ -227,23 +227,62 @@ def stored_manifest(ctx: RunContext) -> DataFrame | None:
 
 # --- whole runs -------------------------------------------------------------------------------
 
-def full_run(ctx: RunContext, lines: DataFrame, files: DataFrame, centres: DataFrame) -> DataFrame:
+STAGES = ("ingest", "conform", "publish", "audit")
+
+
+def stage_done(ctx: RunContext, stage: str) -> bool:
+    """Whether ``stage`` of the run rooted at ``ctx.root`` has completed."""
+    return FileSystem(ctx.spark).exists(ctx.paths.stage_done(ctx.stamp, stage))
+
+
+def mark_stage_done(ctx: RunContext, stage: str) -> None:
+    """Record that ``stage`` completed, so a restart skips it."""
+    FileSystem(ctx.spark).touch(ctx.paths.stage_done(ctx.stamp, stage))
+
+
+def full_run(
+    ctx: RunContext, lines: DataFrame, files: DataFrame, centres: DataFrame, stop_after: str | None = None
+) -> DataFrame | None:
     """Ingest, conform, publish and audit all input files; return the run totals.
 
-    When the stored manifest shows no new or rewritten input, no stage runs
-    and the totals describe the layers as they stand.
+    A stage whose completion marker exists for this run (same root and run
+    time) is not run again, so a run restarted with the same inputs resumes after
+    its last completed stage: raw rows and ledger rows are never doubled,
+    and a master snapshot left half-written is ignored by readers and
+    replaced.  When the stored manifest of a finished run shows no new or
+    rewritten input, no stage runs and the totals describe the layers as
+    they stand.  With ``stop_after`` the run ends after that stage and
+    returns None, as a scheduler that splits the run into steps would.
     """
     manifest = stored_manifest(ctx)
-    if manifest is not None and FileSystem(ctx.spark).exists(ctx.paths.master):
+    if manifest is not None and not stage_done(ctx, "ingest"):
         changed = ingest.changed_inputs(files, manifest, ctx.rules)
         if changed.limit(1).count() == 0:
             empty_ledger = ctx.spark.createDataFrame([], io.LEDGER_SCHEMA)
             return run_totals(ctx, empty_ledger, Published("", _out_of_scope_now(ctx, centres), 0))
-    ledger = run_ingest(ctx, lines, files)
-    run_conform(ctx)
-    published = run_publish(ctx, centres)
-    run_audit(ctx, centres)
-    store_manifest(ctx, files)
+    if stage_done(ctx, "ingest"):
+        ledger = io.read_ledger(ctx.spark, ctx.paths.ledger).where(F.col("Timestamp") == F.lit(ctx.run_ts))
+    else:
+        ledger = run_ingest(ctx, lines, files)
+        mark_stage_done(ctx, "ingest")
+    if stop_after == "ingest":
+        return None
+    if not stage_done(ctx, "conform"):
+        run_conform(ctx)
+        mark_stage_done(ctx, "conform")
+    if stop_after == "conform":
+        return None
+    if stage_done(ctx, "publish"):
+        published = Published("", _out_of_scope_now(ctx, centres), 0)
+    else:
+        published = run_publish(ctx, centres)
+        mark_stage_done(ctx, "publish")
+    if stop_after == "publish":
+        return None
+    if not stage_done(ctx, "audit"):
+        run_audit(ctx, centres)
+        store_manifest(ctx, files)
+        mark_stage_done(ctx, "audit")
     return run_totals(ctx, ledger, published)
 
 

@@ -93,6 +93,10 @@ class FileSystem:
     def delete(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 
+    def touch(self, path: str) -> None:
+        """Create an empty file (a marker), replacing one that exists."""
+        self._fs(path).create(self._path(path), True).close()
+
 
 @dataclass(frozen=True)
 class LayerPaths:
@@ -132,6 +136,10 @@ class LayerPaths:
     def manifest(self) -> str:
         return f"{self.root}/manifest"
 
+    def stage_done(self, run: str, stage: str) -> str:
+        """Marker written once ``stage`` of run ``run`` has completed."""
+        return f"{self.root}/_stages/{run}/{stage}.done"
+
 
 # --- raw layer ------------------------------------------------------------------
 
