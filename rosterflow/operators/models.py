@@ -17,21 +17,22 @@ from rosterflow.operators.quality import fold_name
 
 # --- rejection risk -----------------------------------------------------------------
 
-# Row fields the risk model reads, each as a categorical value.
-RISK_FEATURES: dict[str, Column] = {
-    "tier": F.col("TRAMO"),
-    "age_band": F.col("GRUPO_ETARIO"),
-    "gender": F.col("GENERO_NORMALIZADO"),
-    "centre_kind": F.split(fold_name(F.col("NOMBRE_CENTRO")), " ").getItem(0),
-    "centre": F.col("NOMBRE_CENTRO"),
-    "has_birth_date": F.col("FECHA_NACIMIENTO").isNotNull().cast("string"),
-}
+def risk_features() -> dict[str, Column]:
+    """Row fields the risk model reads, each as a categorical value."""
+    return {
+        "tier": F.col("TRAMO"),
+        "age_band": F.col("GRUPO_ETARIO"),
+        "gender": F.col("GENERO_NORMALIZADO"),
+        "centre_kind": F.split(fold_name(F.col("NOMBRE_CENTRO")), " ").getItem(0),
+        "centre": F.col("NOMBRE_CENTRO"),
+        "has_birth_date": F.col("FECHA_NACIMIENTO").isNotNull().cast("string"),
+    }
 
 
 def _feature_rows(df: DataFrame, keep: list[str]) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(name).alias("feature"), F.coalesce(expr.cast("string"), F.lit("")).alias("value"))
-          for name, expr in RISK_FEATURES.items()]
+          for name, expr in risk_features().items()]
     )
     return df.select(*keep, F.explode(pairs).alias("f")).select(*keep, "f.feature", "f.value")
 

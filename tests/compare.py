@@ -1,0 +1,41 @@
+"""Bag comparison of a Spark DataFrame with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import duckdb
+
+TABLES = ("roster_rows", "landing_files", "prior_manifest", "health_centres")
+
+
+def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    return value
+
+
+def _bag(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def assert_same_bag(df, con, sql: str) -> None:
+    result = con.execute(sql)
+    columns = [c[0] for c in result.description]
+    assert df.columns == columns
+    expected = _bag(result.fetchall())
+    got = _bag(df.collect())
+    assert len(got) == len(expected)
+    assert got == expected

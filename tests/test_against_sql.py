@@ -1,0 +1,32 @@
+"""Every job with a plain-SQL statement of its result, compared on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from rosterflow.plans import jobs
+from rosterflow.plans import sql_equivalents as Q
+from tests.compare import assert_same_bag, duckdb_on
+
+ALL = sorted(Q.BY_JOB)
+AT_SF001 = [
+    "silver_conform", "gold_publish", "duplicate_quarantine", "roster_full_run", "september_enrolment_by_group",
+    "new_and_lost_enrolments", "centre_transfers", "cohort_retention", "person_history_scd2", "check_digit_validity",
+    "resent_file_overlap", "file_quality_scorecard", "fuzzy_centre_matching",
+]
+
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return f"{data_dir}/../odd" if not data_dir.rstrip("/").endswith("testdata") else f"{data_dir}/odd"
+
+
+@pytest.mark.parametrize("name", ALL)
+def test_odd_tables(spark, odd, name):
+    assert_same_bag(getattr(jobs, name)(spark, odd), duckdb_on(odd), Q.BY_JOB[name])
+
+
+@pytest.mark.parametrize("name", AT_SF001)
+def test_sf001(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.01"
+    assert_same_bag(getattr(jobs, name)(spark, folder), duckdb_on(folder), Q.BY_JOB[name])
