@@ -73,7 +73,7 @@ def run_ingest(ctx: RunContext, lines: DataFrame, files: DataFrame, only_paths:
         if only_paths is None
         else lines.join(only_paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
     )
-    io.write_raw(ingest.raw_layer(picked_lines, rules), ctx.paths.raw)
+    io.write_raw(ingest.raw_layer(spread(picked_lines, "source_path"), rules), ctx.paths.raw)
     ledger = ingest.ingest_ledger(picked_lines, picked_files, ctx.run_ts, rules)
     io.write_report(ledger, ctx.paths.ledger, append=True)
     return ledger
