@@ -181,12 +181,35 @@ def audit_frame(ctx: RunContext, centres: DataFrame) -> DataFrame:
 
 
 def run_audit(ctx: RunContext, centres: DataFrame) -> DataFrame:
-    """Write this run's audit report as a new timestamped CSV and return its rows."""
-    report = audit_frame(ctx, centres)
+    """Write this run's audit report as a new timestamped CSV and return its rows (cached, two per period)."""
+    report = audit_frame(ctx, centres).cache()
     io.write_report(report, f"{ctx.paths.audit}/audit_{ctx.stamp}.csv")
     return report
 
 
+def totals_from_audit(ctx: RunContext, ledger_run: DataFrame, report: DataFrame, published: Published) -> DataFrame:
+    """Run totals from this run's audit report and publish counts, without rescanning the layers."""
+    from rosterflow.operators.audit import STAGE_CLEAN_TO_MASTER, STAGE_RAW_TO_CLEAN
+
+    ledger_all = io.read_ledger(ctx.spark, ctx.paths.ledger)
+    entrada = ledger_run.agg(F.sum("Filas_Leidas")).first()[0] or 0
+    acumulada = entrada if ledger_all is None else (ledger_all.agg(F.sum("Filas_Leidas")).first()[0] or 0)
+    sums = report.agg(
+        F.sum(F.when(F.col("ETAPA") == STAGE_RAW_TO_CLEAN, F.col("IN"))).alias("bronze"),
+        F.sum(F.when(F.col("ETAPA") == STAGE_RAW_TO_CLEAN, F.col("OUT"))).alias("silver"),
+        F.sum(F.when(F.col("ETAPA") == STAGE_CLEAN_TO_MASTER, F.col("OUT"))).alias("gold"),
+    ).first()
+    row = (
+        entrada, acumulada, sums["bronze"] or 0, sums["silver"] or 0, sums["gold"] or 0,
+        published.duplicates, published.out_of_scope,
+    )
+    schema = (
+        "Entrada bigint, Entrada_Acumulada bigint, Bronze bigint, Silver bigint, Gold bigint, "
+        "Cuarentena bigint, FueraDeAlcance bigint"
+    )
+    return ctx.spark.createDataFrame([row], schema)
+
+
 # --- totals and manifest ---------------------------------------------------------------------
 
 def run_totals(ctx: RunContext, ledger_run: DataFrame, published: Published) -> DataFrame:
@@ -280,9 +303,13 @@ def full_run(
     if stop_after == "publish":
         return None
     if not stage_done(ctx, "audit"):
-        run_audit(ctx, centres)
+        report = run_audit(ctx, centres)
         store_manifest(ctx, files)
         mark_stage_done(ctx, "audit")
+        if published.snapshot:
+            totals = totals_from_audit(ctx, ledger, report, published)
+            report.unpersist()
+            return totals
     return run_totals(ctx, ledger, published)
 
 
