@@ -39,6 +39,11 @@ def _powers(base: np.uint64, n: int, _known: dict = {}) -> np.ndarray:
     return _known[base][:n]
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """Bytes as the numbers that run_hashes takes."""
+    return _BYTE[data]
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of values[start:end] for each pair; equal runs hash alike wherever they stand."""
     total = np.zeros(len(values) + 1, np.uint64)
@@ -47,6 +52,22 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(sums + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+class HashIndex:
+    """Finds hashes in a fixed set; most of those that aren't in it cost one look at a small table."""
+
+    def __init__(self, known: np.ndarray):
+        self.known = np.unique(known)
+        self.likely = np.zeros(1 << 16, bool)
+        self.likely[self.known >> np.uint64(48)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are in the set, and their places in known."""
+        maybe = np.flatnonzero(self.likely[hashes >> np.uint64(48)])
+        place = np.minimum(np.searchsorted(self.known, hashes[maybe]), len(self.known) - 1)
+        same = self.known[place] == hashes[maybe] if len(maybe) else np.zeros(0, bool)
+        return maybe[same], place[same]
+
+
 @dataclass
 class Words:
     """Words of one block. bounds[d] to bounds[d + 1] are the words of document d."""
@@ -58,7 +79,7 @@ class Words:
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return run_hashes(_BYTE[self.data], self.starts, self.ends)
+        return run_hashes(byte_values(self.data), self.starts, self.ends)
 
     def windows(self, size: int) -> np.ndarray:
         """Positions of the words that start a run of size words inside their document."""
