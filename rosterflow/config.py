@@ -64,9 +64,6 @@ class RosterRules:
     fingerprint_separator: str = FINGERPRINT_SEPARATOR
     input_suffix: str = ".txt"
     null_tokens: tuple[str, ...] = ("", "NA")
-    # Largest scope or catalogue list inlined into a plan as literals; a
-    # longer list is joined instead.
-    max_inline_list: int = 10_000
     # Largest number of copies one task expands when listing quarantined
     # duplicates; bigger groups are split across tasks.
     expand_chunk: int = 1_000_000

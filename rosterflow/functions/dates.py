@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import strip_edge_spaces
 
-DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$|^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z|^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
+YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_trimmed_date(text: Column) -> Column:

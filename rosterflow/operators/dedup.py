@@ -58,6 +58,22 @@ def survivors(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.col("first_rank") == 1).select(*SILVER_COLUMNS, "ROW_HASH")
 
 
+def repeated_fingerprints(hashed: DataFrame) -> DataFrame:
+    """Fingerprints of more than one row: usually few, and found by shuffling only the fingerprints."""
+    return hashed.groupBy("ROW_HASH").count().where(F.col("count") > 1).select("ROW_HASH")
+
+
+def ranked_repeats(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per-file counted and ranked copies of the repeated fingerprints alone."""
+    return rank_copies(copies_per_file(hashed.join(repeated, "ROW_HASH", "left_semi")))
+
+
+def distinct_rows(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per fingerprint, as ``survivors``; rows without copies are neither grouped nor ranked."""
+    single = hashed.join(repeated, "ROW_HASH", "left_anti").select(*SILVER_COLUMNS, "ROW_HASH")
+    return single.unionByName(survivors(ranked_repeats(hashed, repeated)))
+
+
 def quarantined_copies(ranked: DataFrame, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
     """Every copy ranked 2 or later, one row each, with its rank ``rn``.
 

@@ -134,20 +134,19 @@ def single_centre_transitions(master: DataFrame) -> DataFrame:
 
 
 def stationary_distribution(
-    transitions: DataFrame, tolerance: float = 1e-12, max_states: int = 1_000, max_iterations: int = 1_000_000
+    transitions: DataFrame, tolerance: float = 1e-12, steps: int = 1_000_000
 ) -> DataFrame:
     """Long-run share per centre of the Markov chain estimated from ``transitions``.
 
     The matrix has one row and column per centre seen in a transition, so it
     is bounded by the catalogue, not by the data; it is collected and
     iterated x <- xP from the uniform vector until no share moves by more
-    than ``tolerance``.  A centre with no outgoing transition stays put.
+    than ``tolerance``.  A centre with no outgoing transition stays put.  A
+    chain that still moves after ``steps`` steps is an error.
     """
     spark = transitions.sparkSession
-    rows = transitions.limit(max_states * max_states + 1).toPandas().to_dict("records")
+    rows = transitions.toPandas().to_dict("records")
     states = sorted({r["from_centre"] for r in rows} | {r["to_centre"] for r in rows})
-    if len(states) > max_states:
-        raise ValueError("too many states for a collected transition matrix")
     if not states:
         return spark.createDataFrame([], "NOMBRE_CENTRO string, share double")
     index = {s: i for i, s in enumerate(states)}
@@ -157,11 +156,13 @@ def stationary_distribution(
     out = counts.sum(axis=1)
     matrix = np.where(out[:, None] > 0, counts / np.where(out == 0, 1, out)[:, None], np.eye(len(states)))
     x = np.full(len(states), 1.0 / len(states))
-    for _ in range(max_iterations):
+    for _ in range(steps):
         nxt = x @ matrix
         if np.max(np.abs(nxt - x)) <= tolerance:
             x = nxt
             break
         x = nxt
+    else:
+        raise ValueError(f"shares still change after {steps} steps")
     x = x / x.sum()
     return spark.createDataFrame([(s, float(x[i])) for s, i in index.items()], "NOMBRE_CENTRO string, share double")

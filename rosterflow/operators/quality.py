@@ -103,30 +103,15 @@ def unknown_centres(silver: DataFrame, catalogue: NameList) -> DataFrame:
     )
 
 
-def centre_codes(centres: DataFrame, rules: RosterRules = DEFAULT_RULES) -> dict[str, str]:
-    """Catalogue name to code, for a catalogue no longer than ``rules.max_inline_list``."""
-    rows = centres.select("nombre_centro", "cod_centro").limit(rules.max_inline_list + 1).collect()
-    if len(rows) > rules.max_inline_list:
-        raise ValueError("centre catalogue is longer than max_inline_list")
-    return {r["nombre_centro"]: r["cod_centro"] for r in rows}
-
-
-def _lookup(mapping: dict[str, str], key: Column) -> Column:
-    if not mapping:
-        return F.lit(None).cast("string")
-    literal = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-    return F.try_element_at(literal, key)
-
-
-def centre_name_code_mismatch(silver: DataFrame, codes: dict[str, str]) -> DataFrame:
+def centre_name_code_mismatch(silver: DataFrame, centres: DataFrame) -> DataFrame:
     """Rows whose centre name and centre code point to different catalogue centres."""
-    expected = _lookup(codes, F.col("NOMBRE_CENTRO"))
+    codes = centres.select(F.col("nombre_centro").alias("NOMBRE_CENTRO"), F.col("cod_centro").alias("expected_code"))
     code = F.regexp_replace(F.col("COD_CENTRO"), "^0+", "")
+    pairs = silver.groupBy("NOMBRE_CENTRO", "COD_CENTRO").agg(F.count("*").alias("rows"))
     return (
-        silver.withColumn("expected_code", expected)
-        .where(F.col("expected_code").isNotNull() & (code != "") & (code != F.col("expected_code")))
-        .groupBy("NOMBRE_CENTRO", "COD_CENTRO", "expected_code")
-        .agg(F.count("*").alias("rows"))
+        pairs.join(codes, "NOMBRE_CENTRO")
+        .where((code != "") & (code != F.col("expected_code")))
+        .select("NOMBRE_CENTRO", "COD_CENTRO", "expected_code", "rows")
     )
 
 
@@ -158,36 +143,28 @@ def fuzzy_centre_matching(
     silver: DataFrame,
     centres: DataFrame,
     catalogue: NameList,
-    rules: RosterRules = DEFAULT_RULES,
     max_distance: int = 3,
 ) -> DataFrame:
     """Nearest catalogue centre (Levenshtein on folded names) for each unknown name.
 
-    The catalogue is inlined as a literal array, so each distinct name is
-    compared with it in one projection; no join of names with centres.
+    Every distinct name is compared with the whole catalogue, which reaches it as one array; no join of names with
+    centres.
     """
-    rows = centres.select("cod_centro", "nombre_centro").limit(rules.max_inline_list + 1).collect()
-    if len(rows) > rules.max_inline_list:
-        raise ValueError("centre catalogue is longer than max_inline_list")
-    entries = F.array(
-        *[
-            F.struct(F.lit(r["cod_centro"]).alias("cod"), F.lit(r["nombre_centro"]).alias("name"))
-            for r in sorted(rows, key=lambda r: r["cod_centro"])
-        ]
-    )
+    centre = F.struct(F.col("cod_centro").alias("cod"), F.col("nombre_centro").alias("name"))
+    entries = centres.agg(F.sort_array(F.collect_list(centre))).scalar()
     names = catalogue.contains(silver.select("NOMBRE_CENTRO").distinct(), "NOMBRE_CENTRO", "__known").where(
         ~F.col("__known")
     )
     folded = fold_name(F.col("NOMBRE_CENTRO"))
     scored = F.transform(
-        entries,
+        F.col("entries"),
         lambda e: F.struct(
             F.levenshtein(folded, fold_name(e["name"])).alias("distance"),
             e["cod"].alias("cod"),
             e["name"].alias("name"),
         ),
     )
-    best = names.withColumn("best", F.array_min(scored))
+    best = names.withColumn("entries", entries).withColumn("best", F.array_min(scored))
     close = F.col("best.distance") <= max_distance
     return best.select(
         "NOMBRE_CENTRO",

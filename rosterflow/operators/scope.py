@@ -1,51 +1,38 @@
 """Membership of a value in a reference list (scope list, centre catalogue).
 
-A short list is inlined into the plan as literals, which keeps the test
-inside generated code and needs no join.  A list longer than
-``RosterRules.max_inline_list`` is joined instead, so nothing unbounded is
-pulled to the driver.
+The list stays a DataFrame and is joined, whatever its length; Spark chooses the kind of join by its size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.config import DEFAULT_RULES, RosterRules
-
 
 @dataclass(frozen=True)
 class NameList:
-    """A set of names, inlined when small, held as a DataFrame when large."""
+    """A set of distinct names in column ``name``."""
 
-    names: tuple[str, ...] | None
-    frame: DataFrame | None
+    frame: DataFrame
 
     @classmethod
-    def from_column(cls, df: DataFrame, column: str, rules: RosterRules = DEFAULT_RULES) -> NameList:
-        distinct = df.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
-        head = distinct.limit(rules.max_inline_list + 1).collect()
-        if len(head) <= rules.max_inline_list:
-            return cls(tuple(sorted(r["name"] for r in head)), None)
-        return cls(None, distinct)
+    def from_column(cls, df: DataFrame, column: str) -> NameList:
+        return cls(df.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct())
 
     def contains(self, df: DataFrame, column: str, out: str) -> DataFrame:
         """``df`` with boolean ``out``: whether ``column`` is exactly one of the names."""
-        if self.names is not None:
-            test: Column = F.col(column).isin(*self.names) if self.names else F.lit(False)
-            return df.withColumn(out, F.coalesce(test, F.lit(False)))
         marks = self.frame.select(F.col("name").alias("__name"), F.lit(True).alias("__hit"))
-        joined = df.join(marks, df[column] == marks["__name"], "left")
+        joined = df.join(marks, F.col(column) == F.col("__name"), "left")
         return joined.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__name", "__hit")
 
 
-def network_scope(centres: DataFrame, rules: RosterRules = DEFAULT_RULES) -> NameList:
+def network_scope(centres: DataFrame) -> NameList:
     """Names of the centres in the municipal network (the roster's scope list)."""
-    return NameList.from_column(centres.where(F.col("en_red")), "nombre_centro", rules)
+    return NameList.from_column(centres.where(F.col("en_red")), "nombre_centro")
 
 
-def catalogue_names(centres: DataFrame, rules: RosterRules = DEFAULT_RULES) -> NameList:
+def catalogue_names(centres: DataFrame) -> NameList:
     """Every name of the centre catalogue, network or not."""
-    return NameList.from_column(centres, "nombre_centro", rules)
+    return NameList.from_column(centres, "nombre_centro")

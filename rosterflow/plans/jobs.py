@@ -279,7 +279,7 @@ def unknown_centres(spark: SparkSession, base_dir: str) -> DataFrame:
 def centre_name_code_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose centre name and code point to different catalogue centres."""
     layers = _layers(spark, base_dir)
-    return quality.centre_name_code_mismatch(layers.silver, quality.centre_codes(layers.centres))
+    return quality.centre_name_code_mismatch(layers.silver, layers.centres)
 
 
 def header_dialect_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,23 +20,6 @@ from rosterflow.session import prepare
 from rosterflow.sources.tables import LandingTables
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` over at least the session's default parallelism.
-
-    A scan of few large row groups yields fewer tasks than cores, and all
-    per-row cleaning before the first shuffle would run on those few tasks.
-    Only such a scan is repartitioned: by ``keys`` when given (rows of one
-    landing file stay together, so partitioned writes make one file per
-    landing file and period rather than one per task), round-robin
-    otherwise.  A scan that is already wide enough is returned as it is, so
-    large inputs pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 class RosterLayers:
     """Raw, cleaned, deduplicated and published layers of one load."""
 
@@ -58,7 +41,7 @@ class RosterLayers:
     @cached_property
     def lines(self) -> DataFrame:
         """Raw data lines with their path; by default the roster_rows table."""
-        return spread(self._lines if self._lines is not None else self.tables.roster_rows, "source_path")
+        return self._lines if self._lines is not None else self.tables.roster_rows
 
     @cached_property
     def files(self) -> DataFrame:
@@ -70,11 +53,11 @@ class RosterLayers:
 
     @cached_property
     def scope(self) -> NameList:
-        return network_scope(self.centres, self.rules)
+        return network_scope(self.centres)
 
     @cached_property
     def catalogue(self) -> NameList:
-        return catalogue_names(self.centres, self.rules)
+        return catalogue_names(self.centres)
 
     # raw and cleaned -----------------------------------------------------
     @cached_property
@@ -98,13 +81,18 @@ class RosterLayers:
     def ranked(self) -> DataFrame:
         return dedup.rank_copies(dedup.copies_per_file(self.hashed))
 
+    @cached_property
+    def repeated(self) -> DataFrame:
+        return dedup.repeated_fingerprints(self.hashed)
+
     @cached_property
     def survivors(self) -> DataFrame:
-        return dedup.survivors(self.ranked)
+        return dedup.distinct_rows(self.hashed, self.repeated)
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return gold.quarantine_rows(dedup.quarantined_copies(self.ranked, self.rules), self.scope, self.rules)
+        copies = dedup.ranked_repeats(self.hashed, self.repeated)
+        return gold.quarantine_rows(dedup.quarantined_copies(copies, self.rules), self.scope, self.rules)
 
     @cached_property
     def master_with_hash(self) -> DataFrame:

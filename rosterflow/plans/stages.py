@@ -14,15 +14,13 @@ import socket
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.config import DEFAULT_RULES, RosterRules
 from rosterflow.functions.enrich import row_hash
 from rosterflow.operators import audit, conform, dedup, gold, ingest
-from rosterflow.operators.scope import NameList, network_scope
-from rosterflow.plans.layers import spread
+from rosterflow.operators.scope import network_scope
 from rosterflow.session import prepare
 from rosterflow.sources import layers as io
 from rosterflow.sources.layers import FileSystem, LayerPaths
@@ -38,7 +36,6 @@ class RunContext:
     run_ts: datetime = field(default_factory=lambda: datetime.now().replace(microsecond=0))
     user: str = field(default_factory=getpass.getuser)
     host: str = field(default_factory=socket.gethostname)
-    snapshots_made: list[str] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         prepare(self.spark)
@@ -52,31 +49,38 @@ class RunContext:
         return self.run_ts.strftime("%y%m%d_%H%M%S")
 
     def snapshot_name(self) -> str:
-        """Name of a new master snapshot: the write time, so names sort by age."""
-        return datetime.now().strftime("%Y%m%d_%H%M%S_%f")
+        """Name of a new master snapshot: the run time and the attempt, so names sort by age."""
+        prefix = f"{self.run_ts:%Y%m%d_%H%M%S}"
+        earlier = FileSystem(self.spark).children(self.paths.master) + FileSystem(self.spark).children(self.paths.quarantine)
+        attempts = [int(n.rpartition("_")[2]) for n in earlier if n.startswith(f"snapshot={prefix}_")]
+        return f"{prefix}_{max(attempts, default=0) + 1:03d}"
 
 
 # --- ingest ------------------------------------------------------------------------
 
 def run_ingest(ctx: RunContext, lines: DataFrame, files: DataFrame, only_paths: DataFrame | None = None) -> DataFrame:
-    """Load input files into the raw layer and append their ledger rows.
+    """Load input files into the raw layer and write their ledger rows.
 
     ``only_paths`` (a one-column ``path`` DataFrame) restricts the load to
-    those files, leaving the raw rows of every other file as they are.
-    Returns the ledger rows of this load.
+    those files, leaving the raw rows of every other file as they are.  Files
+    whose header has no ID column or repeats a name are held back
+    (``ingest.header_validation`` lists them).  Returns the ledger rows of
+    this load; a restarted load replaces its own.
     """
     rules = ctx.rules
     ingest.assert_no_name_clash(files, rules)
-    picked_files = files if only_paths is None else files.join(only_paths, "path", "left_semi")
-    picked_lines = (
-        lines
-        if only_paths is None
-        else lines.join(only_paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
-    )
-    io.write_raw(ingest.raw_layer(spread(picked_lines, "source_path"), rules), ctx.paths.raw)
-    ledger = ingest.ingest_ledger(picked_lines, picked_files, ctx.run_ts, rules)
-    io.write_report(ledger, ctx.paths.ledger, append=True)
-    return ledger
+    if "header" in files.columns:
+        invalid = ingest.header_validation(files, rules).where("NOT valid").select("path")
+        files = files.join(invalid, "path", "left_anti")
+        lines = lines.join(invalid.withColumnRenamed("path", "source_path"), "source_path", "left_anti")
+    if only_paths is not None:
+        files = files.join(only_paths, "path", "left_semi")
+        lines = lines.join(only_paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
+    listed = ingest.periods_of_files(ingest.list_landing_inputs(files, rules), rules)
+    filled = lines.select(F.col("source_path").alias("path")).distinct()
+    io.write_raw(ingest.raw_layer(lines, rules), ctx.paths.raw, emptied=listed.join(filled, "path", "left_anti"))
+    io.write_report(ingest.ingest_ledger(lines, files, ctx.run_ts, rules), f"{ctx.paths.ledger}/run={ctx.stamp}")
+    return io.read_ledger(ctx.spark, ctx.paths.ledger).where(F.col("Timestamp") == F.lit(ctx.run_ts))
 
 
 # --- conform -------------------------------------------------------------------------
@@ -88,45 +92,32 @@ def run_conform(ctx: RunContext, periods: DataFrame | None = None) -> None:
     raw = io.read_raw(ctx.spark, ctx.paths.raw, ctx.rules)
     if periods is not None:
         raw = raw.join(periods, ["anio", "mes"], "left_semi")
-    io.write_clean(
-        conform.conform(spread(raw, "anio", "mes", "source_file"), ctx.rules),
-        ctx.paths.clean,
-        periods_only=periods is not None,
-    )
+    io.write_clean(conform.conform(raw, ctx.rules), ctx.paths.clean, periods)
 
 
 # --- publish ---------------------------------------------------------------------------
 
-@dataclass
-class Published:
-    """Outputs of a publish: the snapshot written and the rows dropped as out of scope."""
-
-    snapshot: str
-    out_of_scope: int
-    duplicates: int
-
-
-def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None = None) -> Published:
+def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None = None) -> str:
     """Deduplicate and enrich the cleaned layer; write master, quarantine and extracts.
 
     With ``periods`` (anio, mes) only those periods are recomputed: the rows
     of other periods are carried over from the current master and
     quarantine, which is exact because duplicates never cross periods.  The
     new master snapshot is written next to the previous ones and is only
-    read once complete; snapshots this run made earlier (a restarted write)
-    are removed after it.
+    read once complete; readers then take it alone.  Returns its folder.
     """
     rules = ctx.rules
     silver = io.read_clean(ctx.spark, ctx.paths.clean)
     previous = io.read_latest_snapshot(ctx.spark, ctx.paths.master) if periods is not None else None
-    if periods is not None:
+    if previous is not None:
         silver = silver.join(periods, ["anio", "mes"], "left_semi")
-    scope = network_scope(centres, rules)
-    ranked = dedup.rank_copies(dedup.copies_per_file(dedup.with_fingerprint(silver, rules)))
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    scope = network_scope(centres)
+    hashed = dedup.with_fingerprint(silver, rules)
+    repeated = dedup.repeated_fingerprints(hashed).persist()
     try:
-        master = gold.master_rows(dedup.survivors(ranked), scope, rules)
-        quarantine = gold.quarantine_rows(dedup.quarantined_copies(ranked, rules), scope, rules)
+        master = gold.master_rows(dedup.distinct_rows(hashed, repeated), scope, rules)
+        copies = dedup.quarantined_copies(dedup.ranked_repeats(hashed, repeated), rules)
+        quarantine = gold.quarantine_rows(copies, scope, rules)
         if previous is not None:
             kept = previous.join(periods, ["anio", "mes"], "left_anti")
             master = kept.withColumn("ROW_HASH", row_hash(rules)).unionByName(master)
@@ -134,37 +125,13 @@ def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None =
             if old_quarantine is not None:
                 quarantine = old_quarantine.join(periods, ["anio", "mes"], "left_anti").unionByName(quarantine)
         name = ctx.snapshot_name()
-        held = io.write_quarantine(quarantine, ctx.paths.quarantine, name)
+        io.write_quarantine(quarantine, ctx.paths.quarantine, name)
         snapshot = io.write_snapshot(gold.clustered(master), ctx.paths.master, name)
-        ctx.snapshots_made.extend([held, snapshot])
-        counts = _survivor_counts(ranked, scope)
     finally:
-        ranked.unpersist()
-    _retire_older_snapshots(ctx, {held, snapshot})
+        repeated.unpersist()
     published = io.read_latest_snapshot(ctx.spark, ctx.paths.master)
-    cutoff = gold.cutoff_slice(published, rules)
-    if cutoff.limit(1).count() > 0:
-        io.write_extracts(cutoff, ctx.paths.extracts)
-    return Published(snapshot, counts["out_of_scope"], counts["duplicates"])
-
-
-def _survivor_counts(ranked: DataFrame, scope: NameList) -> dict[str, int]:
-    flagged = scope.contains(ranked, "NOMBRE_CENTRO", "__in")
-    first = F.col("first_rank") == 1
-    row = flagged.agg(
-        F.count_if(first & ~F.col("__in")).alias("out_of_scope"),
-        F.sum(F.when(first, F.col("copies") - 1).otherwise(F.col("copies"))).alias("duplicates"),
-    ).first()
-    return {"out_of_scope": int(row["out_of_scope"] or 0), "duplicates": int(row["duplicates"] or 0)}
-
-
-def _retire_older_snapshots(ctx: RunContext, newest: set[str]) -> None:
-    """Remove snapshots this run wrote before ``newest``; earlier runs' snapshots are left alone."""
-    fs = FileSystem(ctx.spark)
-    for path in ctx.snapshots_made:
-        if path not in newest and fs.exists(path):
-            fs.delete(path)
-    ctx.snapshots_made[:] = sorted(newest)
+    io.write_extracts(gold.cutoff_slice(published, rules), ctx.paths.extracts)
+    return snapshot
 
 
 # --- audit ---------------------------------------------------------------------------------
@@ -176,70 +143,48 @@ def audit_frame(ctx: RunContext, centres: DataFrame) -> DataFrame:
     master = io.read_latest_snapshot(ctx.spark, ctx.paths.master)
     if master is None:
         raise FileNotFoundError(f"no complete master snapshot under {ctx.paths.master}")
-    scope = network_scope(centres, ctx.rules)
+    scope = network_scope(centres)
     return audit.audit_report(raw, silver, master, scope, ctx.run_ts, ctx.user, ctx.host, ctx.rules)
 
 
-def run_audit(ctx: RunContext, centres: DataFrame) -> DataFrame:
-    """Write this run's audit report as a new timestamped CSV and return its rows (cached, two per period)."""
-    report = audit_frame(ctx, centres).cache()
-    io.write_report(report, f"{ctx.paths.audit}/audit_{ctx.stamp}.csv")
-    return report
-
-
-def totals_from_audit(ctx: RunContext, ledger_run: DataFrame, report: DataFrame, published: Published) -> DataFrame:
-    """Run totals from this run's audit report and publish counts, without rescanning the layers."""
-    from rosterflow.operators.audit import STAGE_CLEAN_TO_MASTER, STAGE_RAW_TO_CLEAN
-
-    ledger_all = io.read_ledger(ctx.spark, ctx.paths.ledger)
-    entrada = ledger_run.agg(F.sum("Filas_Leidas")).first()[0] or 0
-    acumulada = entrada if ledger_all is None else (ledger_all.agg(F.sum("Filas_Leidas")).first()[0] or 0)
-    sums = report.agg(
-        F.sum(F.when(F.col("ETAPA") == STAGE_RAW_TO_CLEAN, F.col("IN"))).alias("bronze"),
-        F.sum(F.when(F.col("ETAPA") == STAGE_RAW_TO_CLEAN, F.col("OUT"))).alias("silver"),
-        F.sum(F.when(F.col("ETAPA") == STAGE_CLEAN_TO_MASTER, F.col("OUT"))).alias("gold"),
-    ).first()
-    row = (
-        entrada, acumulada, sums["bronze"] or 0, sums["silver"] or 0, sums["gold"] or 0,
-        published.duplicates, published.out_of_scope,
-    )
-    schema = (
-        "Entrada bigint, Entrada_Acumulada bigint, Bronze bigint, Silver bigint, Gold bigint, "
-        "Cuarentena bigint, FueraDeAlcance bigint"
-    )
-    return ctx.spark.createDataFrame([row], schema)
+def run_audit(ctx: RunContext, centres: DataFrame) -> None:
+    """Write this run's audit report as a timestamped CSV; a restarted run replaces its own."""
+    io.write_report(audit_frame(ctx, centres), f"{ctx.paths.audit}/audit_{ctx.stamp}.csv")
 
 
 # --- totals and manifest ---------------------------------------------------------------------
 
-def run_totals(ctx: RunContext, ledger_run: DataFrame, published: Published) -> DataFrame:
-    """One row: rows read this run and ever, and the rows of every layer."""
-    spark = ctx.spark
-    paths = ctx.paths
-    fs = FileSystem(spark)
-    raw = io.read_raw(spark, paths.raw, ctx.rules) if fs.exists(paths.raw) else None
-    silver = io.read_clean(spark, paths.clean) if fs.exists(paths.clean) else None
-    master = io.read_latest_snapshot(spark, paths.master)
-    quarantine = io.read_latest_quarantine(spark, paths.quarantine)
-    ledger_all = io.read_ledger(spark, paths.ledger)
-
-    def count(df: DataFrame | None) -> int:
-        return 0 if df is None else df.count()
-
-    entrada = ledger_run.agg(F.sum("Filas_Leidas")).first()[0] or 0
-    acumulada = entrada if ledger_all is None else (ledger_all.agg(F.sum("Filas_Leidas")).first()[0] or 0)
-    row = (entrada, acumulada, count(raw), count(silver), count(master), count(quarantine), published.out_of_scope)
-    schema = (
-        "Entrada bigint, Entrada_Acumulada bigint, Bronze bigint, Silver bigint, Gold bigint, "
-        "Cuarentena bigint, FueraDeAlcance bigint"
+def layer_totals(ctx: RunContext) -> DataFrame:
+    """One row: input lines, those of the latest load of each file and of all loads, and the rows of every layer.
+
+    What neither the master nor the quarantine holds of the cleaned layer is out of scope.
+    """
+    loads = io.read_ledger(ctx.spark, ctx.paths.ledger)
+    latest = loads.groupBy("Archivo", "Periodo").agg(
+        F.max_by("Filas_Leidas", "Timestamp").alias("latest"), F.sum("Filas_Leidas").alias("ever")
     )
-    return spark.createDataFrame([row], schema)
+    lines = latest.agg(F.sum("latest").alias("latest"), F.sum("ever").alias("ever")).first()
+    raw = io.read_raw(ctx.spark, ctx.paths.raw, ctx.rules).count()
+    silver = io.read_clean(ctx.spark, ctx.paths.clean).count()
+    master = io.read_latest_snapshot(ctx.spark, ctx.paths.master).count()
+    held = io.read_latest_quarantine(ctx.spark, ctx.paths.quarantine).count()
+    row = (lines["latest"] or 0, lines["ever"] or 0, raw, silver, master, held, silver - master - held)
+    return ctx.spark.createDataFrame([row], ", ".join(f"{name} bigint" for name in TOTALS))
 
 
-def store_manifest(ctx: RunContext, files: DataFrame) -> None:
-    """Record the input listing of a completed load for the next change detection."""
+def settings_digest(ctx: RunContext, centres: DataFrame) -> str:
+    """Digest of what a run depends on besides its input files: the rules and the scope list."""
+    names = F.array_join(F.sort_array(F.collect_set("name")), "\n")
+    return network_scope(centres).frame.agg(F.sha2(F.concat_ws("\n", F.lit(repr(ctx.rules)), names), 256)).first()[0]
+
+
+def store_state(ctx: RunContext, files: DataFrame, centres: DataFrame) -> DataFrame:
+    """Record the totals, settings and inputs of a completed load for the next change detection."""
+    totals = layer_totals(ctx).withColumn("settings", F.lit(settings_digest(ctx, centres)))
+    totals.coalesce(1).write.mode("overwrite").parquet(ctx.paths.totals)
     listing = ingest.list_landing_inputs(files, ctx.rules)
     listing.coalesce(1).write.mode("overwrite").parquet(ctx.paths.manifest)
+    return stored_totals(ctx).select(*TOTALS)
 
 
 def stored_manifest(ctx: RunContext) -> DataFrame | None:
@@ -248,9 +193,24 @@ def stored_manifest(ctx: RunContext) -> DataFrame | None:
     return ctx.spark.read.parquet(ctx.paths.manifest)
 
 
+def stored_totals(ctx: RunContext) -> DataFrame | None:
+    if not FileSystem(ctx.spark).exists(f"{ctx.paths.totals}/{io.SUCCESS}"):
+        return None
+    return ctx.spark.read.parquet(ctx.paths.totals)
+
+
+def up_to_date(ctx: RunContext, files: DataFrame, centres: DataFrame) -> bool:
+    """Whether the last completed load had the same settings and no input is new or rewritten since."""
+    manifest, totals = stored_manifest(ctx), stored_totals(ctx)
+    if manifest is None or totals is None or totals.first()["settings"] != settings_digest(ctx, centres):
+        return False
+    return ingest.changed_inputs(files, manifest, ctx.rules).isEmpty()
+
+
 # --- whole runs -------------------------------------------------------------------------------
 
 STAGES = ("ingest", "conform", "publish", "audit")
+TOTALS = ("Entrada", "Entrada_Acumulada", "Bronze", "Silver", "Gold", "Cuarentena", "FueraDeAlcance")
 
 
 def stage_done(ctx: RunContext, stage: str) -> bool:
@@ -272,51 +232,25 @@ def full_run(
     time) is not run again, so a run restarted with the same inputs resumes after
     its last completed stage: raw rows and ledger rows are never doubled,
     and a master snapshot left half-written is ignored by readers and
-    replaced.  When the stored manifest of a finished run shows no new or
-    rewritten input, no stage runs and the totals describe the layers as
-    they stand.  With ``stop_after`` the run ends after that stage and
+    replaced.  When no input, rule or scope list has changed since the last
+    finished run, no stage runs and the stored totals come back.  With ``stop_after`` the run ends after that stage and
     returns None, as a scheduler that splits the run into steps would.
     """
-    manifest = stored_manifest(ctx)
-    if manifest is not None and not stage_done(ctx, "ingest"):
-        changed = ingest.changed_inputs(files, manifest, ctx.rules)
-        if changed.limit(1).count() == 0:
-            empty_ledger = ctx.spark.createDataFrame([], io.LEDGER_SCHEMA)
-            return run_totals(ctx, empty_ledger, Published("", _out_of_scope_now(ctx, centres), 0))
-    if stage_done(ctx, "ingest"):
-        ledger = io.read_ledger(ctx.spark, ctx.paths.ledger).where(F.col("Timestamp") == F.lit(ctx.run_ts))
-    else:
-        ledger = run_ingest(ctx, lines, files)
-        mark_stage_done(ctx, "ingest")
-    if stop_after == "ingest":
-        return None
-    if not stage_done(ctx, "conform"):
-        run_conform(ctx)
-        mark_stage_done(ctx, "conform")
-    if stop_after == "conform":
-        return None
-    if stage_done(ctx, "publish"):
-        published = Published("", _out_of_scope_now(ctx, centres), 0)
-    else:
-        published = run_publish(ctx, centres)
-        mark_stage_done(ctx, "publish")
-    if stop_after == "publish":
-        return None
-    if not stage_done(ctx, "audit"):
-        report = run_audit(ctx, centres)
-        store_manifest(ctx, files)
-        mark_stage_done(ctx, "audit")
-        if published.snapshot:
-            totals = totals_from_audit(ctx, ledger, report, published)
-            report.unpersist()
-            return totals
-    return run_totals(ctx, ledger, published)
-
-
-def _out_of_scope_now(ctx: RunContext, centres: DataFrame) -> int:
-    silver = io.read_clean(ctx.spark, ctx.paths.clean)
-    ranked = dedup.rank_copies(dedup.copies_per_file(dedup.with_fingerprint(silver, ctx.rules)))
-    return _survivor_counts(ranked, network_scope(centres, ctx.rules))["out_of_scope"]
+    if not stage_done(ctx, "ingest") and up_to_date(ctx, files, centres):
+        return stored_totals(ctx).select(*TOTALS)
+    steps = {
+        "ingest": lambda: run_ingest(ctx, lines, files),
+        "conform": lambda: run_conform(ctx),
+        "publish": lambda: run_publish(ctx, centres),
+        "audit": lambda: run_audit(ctx, centres),
+    }
+    for stage in STAGES:
+        if not stage_done(ctx, stage):
+            steps[stage]()
+            mark_stage_done(ctx, stage)
+        if stop_after == stage:
+            return None
+    return store_state(ctx, files, centres)
 
 
 def incremental_run(ctx: RunContext, lines: DataFrame, files: DataFrame, centres: DataFrame) -> DataFrame:
@@ -328,19 +262,18 @@ def incremental_run(ctx: RunContext, lines: DataFrame, files: DataFrame, centres
     over unchanged.  Returns the master rows readers see afterwards.
     """
     manifest = stored_manifest(ctx)
-    if manifest is None:
+    totals = stored_totals(ctx)
+    if manifest is None or totals is None or totals.first()["settings"] != settings_digest(ctx, centres):
         full_run(ctx, lines, files, centres)
     else:
         changed = ingest.changed_inputs(files, manifest, ctx.rules).select("path")
-        if changed.limit(1).count() > 0:
-            periods = ingest.input_files(files.join(changed, "path", "left_semi"), ctx.rules).select(
-                "anio", "mes"
-            ).distinct()
+        if not changed.isEmpty():
+            periods = ingest.periods_of_files(changed, ctx.rules).select("anio", "mes").distinct()
             run_ingest(ctx, lines, files, only_paths=changed)
             run_conform(ctx, periods)
             run_publish(ctx, centres, periods)
             run_audit(ctx, centres)
-            store_manifest(ctx, files)
+            store_state(ctx, files, centres)
     master = io.read_latest_snapshot(ctx.spark, ctx.paths.master)
     if master is None:
         raise FileNotFoundError(f"no complete master snapshot under {ctx.paths.master}")

@@ -7,9 +7,10 @@ Layout under ``root``::
     master/snapshot=<run time>/part-*.parquet          master snapshots, newest complete one is current
     quarantine/snapshot=<run time>/part-*.parquet      duplicate quarantine, one version per master snapshot
     extracts/extract_anio=<year>/part-*.parquet        September extracts, one per year
-    ledger/part-*.csv                                  ingest ledger, appended to by every load
+    ledger/run=<run time>/part-*.csv                   ingest ledger, one folder per load
     audit/audit_<run time>.csv/part-*.csv              audit report, one per run
     manifest/part-*.parquet                            listing of the inputs of the last complete load
+    totals/part-*.parquet                              totals of that load, and what it depended on besides the files
 
 All paths go through Spark's file system layer, so ``root`` may be any
 Hadoop-compatible URI shared by the cluster.
@@ -48,6 +49,7 @@ def _type_of(column: str) -> T.DataType:
     return T.StringType()
 
 
+MASTER_SCHEMA = T.StructType([T.StructField(c, _type_of(c)) for c in MASTER_COLUMNS])
 QUARANTINE_SCHEMA = T.StructType([T.StructField(c, _type_of(c)) for c in QUARANTINE_COLUMNS])
 
 SILVER_SCHEMA = T.StructType(
@@ -136,6 +138,10 @@ class LayerPaths:
     def manifest(self) -> str:
         return f"{self.root}/manifest"
 
+    @property
+    def totals(self) -> str:
+        return f"{self.root}/totals"
+
     def stage_done(self, run: str, stage: str) -> str:
         """Marker written once ``stage`` of run ``run`` has completed."""
         return f"{self.root}/_stages/{run}/{stage}.done"
@@ -143,8 +149,15 @@ class LayerPaths:
 
 # --- raw layer ------------------------------------------------------------------
 
-def write_raw(raw: DataFrame, path: str) -> None:
-    """Write raw rows partitioned by period and file, replacing only the files present."""
+def write_raw(raw: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
+    """Write raw rows partitioned by period and file, replacing only the files present.
+
+    ``emptied`` (anio, mes, source_file) names loaded files without lines.  Each gets a row marked ``vacant``, which
+    takes the place of lines from an earlier load and which readers skip.
+    """
+    if emptied is not None:
+        marks = emptied.select("anio", "mes", "source_file", F.lit(True).alias("vacant"))
+        raw = raw.unionByName(marks, allowMissingColumns=True)
     (
         raw.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -155,22 +168,24 @@ def write_raw(raw: DataFrame, path: str) -> None:
 
 def read_raw(spark: SparkSession, path: str, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
     schema = raw_schema(rules)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    marked = T.StructType([*schema.fields, T.StructField("vacant", T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where("vacant IS NULL").select(*schema.fieldNames())
 
 
 # --- cleaned layer ----------------------------------------------------------------
 
-def write_clean(silver: DataFrame, path: str, periods_only: bool = False) -> None:
+def write_clean(silver: DataFrame, path: str, periods: DataFrame | None = None) -> None:
     """Write the cleaned layer partitioned by period.
 
-    By default the whole layer is replaced; with ``periods_only`` only the
-    periods present in ``silver`` are.  Rows are written from the tasks that
-    cleaned them, without a shuffle; each task writes one file per period it
-    holds.
+    By default the whole layer is replaced; with ``periods`` (anio, mes) only those are, also if they have no rows
+    left: each gets a row without an ID, which readers skip.  Rows are written from the tasks that cleaned them,
+    without a shuffle; each task writes one file per period it holds.
     """
+    if periods is not None:
+        silver = silver.unionByName(periods.select("anio", "mes", F.lit("").alias("RUN")), allowMissingColumns=True)
     (
         silver.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if periods_only else "static")
+        .option("partitionOverwriteMode", "static" if periods is None else "dynamic")
         .partitionBy("anio", "mes")
         .parquet(path)
     )
@@ -179,7 +194,7 @@ def write_clean(silver: DataFrame, path: str, periods_only: bool = False) -> Non
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     if not FileSystem(spark).exists(path):
         raise FileNotFoundError(f"cleaned layer missing: {path}")
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).where("RUN != ''").select(*SILVER_COLUMNS)
 
 
 # --- master snapshots ---------------------------------------------------------------
@@ -236,18 +251,19 @@ def read_latest_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_extracts(cutoff_rows: DataFrame, path: str) -> None:
-    """One compressed extract per year; files keep their ``anio`` column."""
+    """One compressed extract per year, in place of all earlier ones; files keep their ``anio`` column."""
     (
         cutoff_rows.withColumn("extract_anio", F.col("anio"))
         .write.mode("overwrite")
         .option("compression", "zstd")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("extract_anio")
         .parquet(path)
     )
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*MASTER_COLUMNS)
 
 
 # --- reports --------------------------------------------------------------------------
@@ -258,12 +274,12 @@ def with_bom_header(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed(first, BOM + first)
 
 
-def write_report(df: DataFrame, path: str, append: bool = False) -> None:
-    """CSV with a byte-order mark and one header line per file."""
+def write_report(df: DataFrame, path: str) -> None:
+    """CSV with a byte-order mark and one header line per file, in place of an earlier attempt at the same report."""
     (
         with_bom_header(df)
         .coalesce(1)
-        .write.mode("append" if append else "errorifexists")
+        .write.mode("overwrite")
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
@@ -280,4 +296,5 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
         .option("header", "true")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
+        .select(*LEDGER_SCHEMA.fieldNames())
     )
