@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 ENCODED = "struct<ids: array<int>, starts: array<int>, ends: array<int>, decoded: string>"
 SPACE = "▁"
 #: Words that a worker remembers before it starts anew.
-MEMORY = 1_000_000
+MEMORY = 300_000
 
 
 class CharacterMap:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm import leakage, lines, nearest, passages, personal, pieces, quality, simhash, toxicity, url_rules
 
 #: Bytes of text that go to a Python worker at a time, so that long texts don't fill its memory.
-BATCH_BYTES = str(32 << 20)
+BATCH_BYTES = str(8 << 20)
 #: Scores from which a text counts as good, and as toxic.
 GOOD, TOXIC = 0.3, 0.7
 PAGE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
