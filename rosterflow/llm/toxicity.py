@@ -24,7 +24,7 @@ IDENTITY_TERMS = (
     "christian", "jewish", "hindu", "immigrant", "disabled", "deaf", "blind", "old", "young", "other",
 )
 PREFIXES = (3, 4, 5, 6, 7)
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2500
 SAMPLE_CHARS = 20_000
 MOST_FEATURES = 4000
 
