@@ -10,12 +10,14 @@ whatever the skew of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.config import DEFAULT_RULES, RosterRules
-from rosterflow.functions.identity import id_body_unpadded
+from rosterflow.functions.identity import id_body_unpadded, person_id
 from rosterflow.functions.paths import month_start
+from rosterflow.operators.ingest import input_files, list_landing_inputs
+from rosterflow.operators.scope import NameList
 
 
 def monthly(master: DataFrame) -> DataFrame:
@@ -209,6 +211,59 @@ def centre_transfers(master: DataFrame) -> DataFrame:
     )
 
 
+def tier_transitions(master: DataFrame, tiers: tuple[str, ...] = ("A", "B", "C", "D")) -> DataFrame:
+    """Persons whose insurance tier at a centre changed from one month to the next, per pair of tiers.
+
+    A person counts for every tier given up paired with every tier taken up. Rows that name none of ``tiers`` are
+    left out, and so are persons without a tier at the centre in either month.
+    """
+    known = monthly(master).where(F.col("TRAMO").isin(*tiers))
+    held = known.groupBy("ID_PCTE", "NOMBRE_CENTRO", "midx").agg(F.collect_set("TRAMO").alias("now"))
+    w = Window.partitionBy("ID_PCTE", "NOMBRE_CENTRO").orderBy("midx")
+    changed = held.withColumns({"before": F.lag("now").over(w), "last": F.lag("midx").over(w)}).where("last = midx - 1")
+    return (
+        changed.withColumn("from_tier", F.explode(F.array_except("before", "now")))
+        .withColumn("to_tier", F.explode(F.array_except("now", "before")))
+        .groupBy("midx", "NOMBRE_CENTRO", "from_tier", "to_tier")
+        .agg(F.count("*").alias("persons"))
+        .select(*_anio_mes(), "NOMBRE_CENTRO", "from_tier", "to_tier", "persons")
+    )
+
+
+def enrolment_revisions(
+    silver: DataFrame, files: DataFrame, scope: NameList, months: int = 12, rules: RosterRules = DEFAULT_RULES
+) -> DataFrame:
+    """How many of a centre's persons of a month were known 1 to ``months`` months on, as late files arrived.
+
+    ``known`` counts persons in files delivered before ``as_of``, the first day of the month k + 1 months later, and
+    ``final`` those in all files. Days after the latest delivery are left out.
+    """
+    delivered = input_files(files, rules).select("anio", "mes", "source_file", "modified_at")
+    latest = list_landing_inputs(files, rules).agg(F.max("modified_at")).scalar()
+    enrolled = scope.contains(silver.where(F.col("mes").between(1, 12)), "NOMBRE_CENTRO", "listed").where("listed")
+    first = (
+        enrolled.withColumn("ID_PCTE", person_id(F.col("RUN"), F.col("DV")))
+        .join(delivered, ["anio", "mes", "source_file"])
+        .groupBy("anio", "mes", "NOMBRE_CENTRO", "ID_PCTE")
+        .agg(F.min("modified_at").alias("since"))
+    )
+
+    def as_of(k: int) -> Column:
+        return F.add_months(F.make_date("anio", "mes", F.lit(1)), k + 1)
+
+    steps = [
+        F.struct(F.lit(k).alias("k"), as_of(k).alias("as_of"), F.col(f"known{k}").alias("known")) for k in range(1, months + 1)
+    ]
+    counts = first.groupBy("anio", "mes", "NOMBRE_CENTRO").agg(
+        F.count("*").alias("final"), *[F.count_if(F.col("since") < as_of(k)).alias(f"known{k}") for k in range(1, months + 1)]
+    )
+    return (
+        counts.select("anio", "mes", "NOMBRE_CENTRO", "final", F.inline(F.array(*steps)))
+        .where(F.col("as_of") <= latest)
+        .select("anio", "mes", "NOMBRE_CENTRO", "k", "as_of", "known", "final", (F.col("known") / F.col("final")).alias("share"))
+    )
+
+
 def multi_centre_same_period(master: DataFrame) -> DataFrame:
     """Persons listed at two or more centres in one period."""
     return (

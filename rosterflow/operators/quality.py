@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.config import DEFAULT_RULES, RosterRules
+from rosterflow.config import DEFAULT_RULES, MASTER_COLUMNS, RosterRules
 from rosterflow.functions.dates import parse_date
-from rosterflow.functions.enrich import gender_label
-from rosterflow.functions.identity import expected_check_digit, id_body, id_format
+from rosterflow.functions.enrich import gender_label, row_hash
+from rosterflow.functions.identity import expected_check_digit, id_body, id_body_unpadded, id_format
 from rosterflow.functions.text import normalize_text, strip_edge_spaces
+from rosterflow.operators.gold import enrich
 from rosterflow.operators.ingest import input_files, is_input_path
-from rosterflow.operators.scope import NameList
+from rosterflow.operators.scope import NameList, catalogue_names, network_scope
 
 FILE_KEYS = ("anio", "mes", "source_file")
 
@@ -174,6 +175,61 @@ def fuzzy_centre_matching(
     )
 
 
+def duplicate_persons_same_month(silver: DataFrame, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
+    """Persons listed in different spellings at one centre in one month, which exact duplicate detection misses.
+
+    The ID's digits without leading zeros name the person, and the folded name the centre. Exact copies alone aren't
+    listed.
+    """
+    return (
+        silver.where(F.col("mes").between(1, 12))
+        .withColumns({"centre": fold_name(F.col("NOMBRE_CENTRO")), "person": id_body_unpadded(F.col("RUN"))})
+        .where("person != ''")
+        .groupBy("anio", "mes", "centre", "person")
+        .agg(
+            F.size(F.collect_set(row_hash(rules, with_period=False))).cast("bigint").alias("spellings"),
+            F.count("*").alias("rows"),
+            F.array_sort(F.collect_set(gender_label(F.col("GENERO"), rules))).alias("genders"),
+            F.array_sort(F.collect_set("source_file")).alias("files"),
+        )
+        .where("spellings > 1")
+    )
+
+
+def recover_misspelt_centres(
+    survivors: DataFrame, master: DataFrame, centres: DataFrame, rules: RosterRules = DEFAULT_RULES
+) -> DataFrame:
+    """Rows the master lacks only because their centre's name is misspelt or blank, as master rows to add.
+
+    The centre is found by its folded name or else by its code. ``written_as`` is the name as delivered and
+    ``matched_by`` says how the centre was found. No row repeats another or one of the master.
+    """
+    official = centres.select("cod_centro", F.struct("nombre_centro", "en_red").alias("found"))
+    names = official.groupBy(fold_name(F.col("found.nombre_centro")).alias("__folded")).agg(
+        F.min_by("found", "cod_centro").alias("__by_name")
+    )
+    codes = official.select(F.col("cod_centro").alias("__code"), F.col("found").alias("__by_code"))
+    unknown = catalogue_names(centres).contains(survivors, "NOMBRE_CENTRO", "__known").where("NOT __known")
+    centre = F.coalesce("__by_name", "__by_code")
+    matched = (
+        unknown.join(names, fold_name(F.col("NOMBRE_CENTRO")) == F.col("__folded"), "left")
+        .join(codes, F.regexp_replace("COD_CENTRO", "^0+", "") == F.col("__code"), "left")
+        .where(centre["en_red"])
+        .withColumns(
+            {
+                "written_as": F.col("NOMBRE_CENTRO"),
+                "matched_by": F.when(F.col("__by_name").isNotNull(), "name").otherwise("code"),
+                "NOMBRE_CENTRO": centre["nombre_centro"],
+            }
+        )
+        .withColumn("ROW_HASH", row_hash(rules))
+    )
+    latest = Window.partitionBy("ROW_HASH").orderBy(F.col("source_file").desc(), "written_as")
+    new = matched.join(master.select(row_hash(rules).alias("ROW_HASH")), "ROW_HASH", "left_anti")
+    rows = new.withColumn("__copy", F.row_number().over(latest)).where("__copy = 1")
+    return enrich(rows, network_scope(centres), rules).select(*MASTER_COLUMNS, "written_as", "matched_by")
+
+
 def out_of_scope_summary(out_of_scope: DataFrame, catalogue: NameList) -> DataFrame:
     """Surviving rows dropped as out of scope, per period and centre, marked if catalogued."""
     counted = out_of_scope.groupBy("anio", "mes", "NOMBRE_CENTRO").agg(F.count("*").alias("rows"))

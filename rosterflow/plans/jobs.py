@@ -8,6 +8,8 @@ session's shared folder first and return what readers then see.
 
 from __future__ import annotations
 
+import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from rosterflow.functions.dates import parse_date
 from rosterflow.functions.enrich import age_band
 from rosterflow.functions import text as text_rules
 from rosterflow.functions.enrich import row_hash
-from rosterflow.operators import audit, dedup, enrolment, gold, ingest, models, quality
+from rosterflow.operators import audit, dedup, enrolment, gold, ingest, models, quality, release
 from rosterflow.operators import conform as conform_ops
 from rosterflow.operators.scope import NameList
 from rosterflow.plans import stages
@@ -173,6 +175,12 @@ def centre_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrolment.centre_transfers(_layers(spark, base_dir).master)
 
 
+def enrolment_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete each centre's monthly count was one to twelve months on, before late files had arrived."""
+    layers = _layers(spark, base_dir)
+    return enrolment.enrolment_revisions(layers.silver, layers.files, layers.scope)
+
+
 def multi_centre_same_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persons listed at two or more centres in the same period."""
     return enrolment.multi_centre_same_period(_layers(spark, base_dir).master)
@@ -298,6 +306,22 @@ def quarantine_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup.copies_by_file(_layers(spark, base_dir).ranked)
 
 
+def recover_misspelt_centres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolments missing from the master only because of their centre's name, ready to add."""
+    layers = _layers(spark, base_dir)
+    return quality.recover_misspelt_centres(layers.survivors, layers.master, layers.centres)
+
+
+def research_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The September extracts with coded persons and no small groups.
+
+    The key comes from the environment variable ROSTER_RELEASE_KEY. Without one, each release gets a key of its own,
+    so persons can't be followed from one release to the next.
+    """
+    key = os.environ.get("ROSTER_RELEASE_KEY") or secrets.token_hex(32)
+    return release.research_release(gold.cutoff_slice(_layers(spark, base_dir).master), key)
+
+
 def out_of_scope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surviving rows dropped as out of scope, per period and centre."""
     layers = _layers(spark, base_dir)
