@@ -40,7 +40,9 @@ _DISGUISE = re.compile(
 )
 #: Each starts with a plain string or a few characters, which is much faster to look for than any disguise at once.
 _SIGNS = [re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]", re.IGNORECASE)]
-_SIGNS += [re.compile(rf"{word}[\s-]+(?:{_DIGIT}|[0-9])") for word in SPELLED]
+# A spelled digit matters only beside another digit, or after the plus sign of a phone number.
+_SIGNS += [re.compile(rf"{word}(?:[\s-]+|\.)(?:{_DIGIT}|[0-9])") for word in SPELLED]
+_SIGNS += [re.compile(rf"[0-9][ .-](?:{_DIGIT})"), re.compile(rf"\+[ ().0-9-]*+(?:{_DIGIT})")]
 _FOREIGN_SIGN = re.compile(f"{_HIDDEN}|{_LIKE}")
 _SPELLED_DIGIT = re.compile(rf"{_DIGIT}|[0-9]", re.IGNORECASE)
 
@@ -116,6 +118,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def _maybe_disguised(text: str) -> bool:
+    """Whether rewriting the text can bring up another identifier; a quick test that never misses one."""
     lower = text.lower()
     return (
         " dot " in lower
@@ -128,7 +131,7 @@ def find(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All identifiers by kind and place.
 
     A disguised one is added where no plain one of its kind stands, or only a part of it for addresses, as the end of
-    an address whose first letters are disguised.
+    an address whose first letters are disguised. An address such as one@example.com is plain as it stands.
     """
     if not text:
         return []
@@ -139,7 +142,8 @@ def find(text: str | None) -> list[tuple[str, int, int, bool]]:
             start, end = starts[first], ends[last - 1]
             part = kind in ("email", "ip")
             taken = any(
-                k == kind and s < end and start < e and not (part and start <= s and e <= end) for k, s, e, _ in found
+                k == kind and s < end and start < e and not (part and start <= s and e <= end and e - s < end - start)
+                for k, s, e, _ in found
             )
             if not taken and text[start:end] != plain[first:last]:
                 found.append((kind, start, end, True))

@@ -170,6 +170,25 @@ def test_personal_data():
     assert personal.find("a" * 200_000 + "@" + "1." * 50_000) is not None
 
 
+def test_quick_test_for_disguises_misses_none(monkeypatch):
+    # Made-up addresses and numbers, each with a single digit spelled, and random rows of such parts.
+    spelled = {
+        "192.168.0.one": "ip", "10.two.0.1": "ip", "one.2.3.4": "ip", "4111 1111 1111 111 one": "card",
+        "4111-1111-1111-111-One": "card", "+1 (zero) 17 555 7713": "phone", "+one (017) 555-7713": "phone",
+    }
+    for text, kind in spelled.items():
+        assert personal.find(f"see {text}, then") == [(kind, 4, 4 + len(text), True)]
+    assert personal.find("one@example.com") == [("email", 0, 15, False)]
+    draw = random.Random(8)
+    parts = ["one", "Two", "nine", "0", "1", "41", "555", "1111", ".", ".", " ", " ", "-", "+", "(", ")", "\n", "@", "a", "b.com", "at", "dot", "é"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(4, 40))) for _ in range(20_000)]
+    texts += ["".join(draw.choices(["one", "4", "1", "1", "+", ".", ".", " ", "-"], k=30)) for _ in range(20_000)]
+    quick = [personal.find(t) for t in texts]
+    monkeypatch.setattr(personal, "_maybe_disguised", lambda text: True)
+    assert quick == [personal.find(t) for t in texts]
+    assert sum(any(x[3] for x in found) for found in quick) > 100
+
+
 def test_shared_lines(spark):
     texts = [f"own {i}\n  Shared LINE\t\n\nlast {i // 5}" for i in range(12)] + ["shared line\nshared line", None, ""]
     docs = documents(spark, texts + ["a\nb"] * 11)
