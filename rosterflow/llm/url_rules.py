@@ -7,8 +7,12 @@ other members, and a rule that allows one of them outweighs any that blocks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from html import unescape
+from html.entities import html5
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
+_REFERENCE = re.compile(r"&(?:#(?:[0-9]+|[xX][0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
 _CAPITALS, _SMALL = (bytes(range(first, first + 26)).decode() for first in (65, 97))
 
 
@@ -31,6 +36,27 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, _CAPITALS, _SMALL), F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def address(url: Column) -> Column:
+    """The address as links are compared: scheme and host with A-Z in lower case, and no fragment."""
+    start = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    rest = F.regexp_replace(url.substr(F.length(start) + 1, F.length(url)), "#.*", "")
+    return F.concat(F.translate(start, _CAPITALS, _SMALL), rest)
+
+
+def _decoded(text: str) -> str:
+    """An HTML attribute without character references; in ?a=1&copy=2 there is none."""
+    return _REFERENCE.sub(lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), text)
+
+
+def decode_attribute(value: Column) -> Column:
+    """The value of an HTML attribute as browsers read it, with & for &amp; and the like."""
+
+    def run(column: pa.Array) -> pa.Array:
+        return pa.array([t and _decoded(t) for t in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(run, "string")(value)
+
+
 def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; both NULL if none does.
 
@@ -45,20 +71,22 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """url and target of the redirects and canonical links in the pages, both without a fragment."""
-    page = F.regexp_replace(url, "#.*", "")
+    """url and target of the redirects and canonical links in the pages, both in the form that address gives."""
     targets = F.array(
         F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1),
         F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1),
     )
-    links = pages.where(F.col(html).rlike(r"(?i)canonical|http-equiv")).select(page.alias("url"), F.explode(targets).alias("target"))
+    links = pages.where(F.col(html).rlike(r"(?i)canonical|http-equiv")).select(
+        address(F.col(url)).alias("url"), F.explode(targets).alias("target")
+    )
+    links = links.where("target != ''").select("url", decode_attribute(F.col("target")).alias("target"))
     target = (
         F.when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
         .when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", r"^[^:]*:", 0), "target"))
         .when(F.col("target").startswith("/"), F.concat(F.regexp_extract("url", r"^[^:]*://[^/?]*", 0), "target"))
         .otherwise(F.concat(F.regexp_extract("url", r"^[^:]*://[^?]*/|^[^?]*", 0), "target"))
     )
-    return links.where("target != ''").select("url", F.regexp_replace(target, "#.*", "").alias("target"))
+    return links.select("url", address(target).alias("target"))
 
 
 def judge(
@@ -83,7 +111,7 @@ def judge(
     host, path = host_and_path(F.col(url))
     rule, own = longest_rule(host, path, rules)
     return (
-        pages.withColumn("__node", F.regexp_replace(url, "#.*", ""))
+        pages.withColumn("__node", address(F.col(url)))
         .join(aliases, "__node", "left")
         .withColumns({"host": host, "path": path, "rule": rule, "verdict": F.coalesce(own, "__shared", F.lit(default))})
         .drop("__node", "__shared")

@@ -213,6 +213,29 @@ def test_page_rules_reach_aliases(spark):
     assert allowed[1] == allowed[2] == allowed[3] == "allow" and allowed[7] == "block"
 
 
+def test_links_with_character_references_meet_their_pages(spark):
+    pages = [
+        (1, "http://a.com/1", '<link rel="canonical" href="http://b.net/q?page=2&amp;ref=x&copy=1">'),
+        (2, "http://c.org/?page=2&ref=x", ""),
+        (3, "http://b.net/q?page=2&ref=x&copy=1", '<meta http-equiv=refresh content="0; url=http://c.org/?page=2&#38;ref&#x3D;x">'),
+    ]
+    pages = spark.createDataFrame(pages, "page_id int, url string, html string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judge(pages, [("a.com/", "block")]).collect()}
+    assert verdicts == {1: "block", 2: "block", 3: "block"}
+
+
+def test_links_meet_pages_in_any_case_of_scheme_and_host(spark):
+    pages = [
+        (1, "http://a.com/1", '<link rel="canonical" href="HTTP://B.net/Q">'),
+        (2, "http://b.net/Q", ""), (3, "http://b.net/q", ""),
+        (4, "Http://A.com/2", '<link rel="canonical" href="/3">'), (5, "http://a.COM/3#top", '<link rel="canonical" href="//c.org">'),
+        (6, "http://C.org", ""),
+    ]
+    pages = spark.createDataFrame(pages, "page_id int, url string, html string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judge(pages, [("a.com/", "block")]).collect()}
+    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "block"}
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(700, 8)) * 0.3
