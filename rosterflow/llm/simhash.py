@@ -136,6 +136,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 3, radius: int = 3) -> DataFrame:
-    """docs with one document of each group, that with the smallest key. Rows without a key stay."""
-    found = near_duplicates(docs, text, key, words, radius)
-    return docs.join(found.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti").select(docs.columns)
+    """docs with one row of each group, that with the smallest key. Rows without a key stay.
+
+    Of rows with the same key, the hash of the text decides, and of repeated rows any one stays.
+    """
+    rows = Staging(docs.sparkSession, "rows").write(
+        docs.withColumns({"__row": F.monotonically_increasing_id(), "__text": F.xxhash64(text)})
+    )
+    groups = near_duplicates(rows, text, "__row", words, radius)
+    known = rows.where(F.col(key).isNotNull()).select("__row", F.struct(key, "__text", "__row").alias("order"))
+    first = known.join(groups, "__row").groupBy("component_id").agg(F.min("order").alias("order")).select("order.__row")
+    rest = known.select("__row").join(first, "__row", "left_anti")
+    return rows.join(rest, "__row", "left_anti").select(docs.columns)

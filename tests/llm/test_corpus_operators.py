@@ -121,6 +121,13 @@ def test_near_duplicates(spark, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
+    a, b, c = texts[0], texts[1], texts[2]
+    rows = [(3, a), (7, a), (7, b), (9, b), (5, c), (5, c), (5, c), (None, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (7, b), (5, c), (None, c)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
