@@ -17,6 +17,7 @@ partitions. All three steps read one shuffle of the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import compress
 
 import ahocorasick
@@ -67,6 +68,10 @@ class _Block:
         known = _among(self.seeds[first], recurring)
         return self.starts[np.repeat(known, np.diff(np.append(first, len(self.seeds))))]
 
+    def coded(self) -> str:
+        """The text with each word written as one character, so that an automaton has a node per word."""
+        return ((self.hashes >> np.uint64(44)).astype(np.uint32) + np.uint32(0x10000)).tobytes().decode("utf-32-le")
+
     def window_hashes(self, starts: np.ndarray, window: int) -> np.ndarray:
         return w.run_hashes(self.hashes, starts, starts + window)
 
@@ -109,18 +114,24 @@ def _known(told: pa.Table, kind: int) -> np.ndarray:
     return np.sort(np.concatenate([_NONE, *rows]))
 
 
-def _covered(block: _Block, phrases: np.ndarray, windows: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Which words of the block lie in a confirmed window, found through the automaton of its recurring phrases."""
+def _compile(blocks: Iterable[_Block], phrases: np.ndarray, phrase: int) -> ahocorasick.Automaton:
+    """One automaton of all recurring phrases that are seeds in the blocks."""
+    automaton = ahocorasick.Automaton()
+    for block in blocks:
+        chosen = block.chosen[_among(block.phrases[block.chosen], phrases)]
+        if len(chosen):
+            coded = block.coded()
+            for at in chosen[np.unique(block.phrases[chosen], return_index=True)[1]]:
+                automaton.add_word(coded[at : at + phrase], 0)
+    automaton.make_automaton()
+    return automaton
+
+
+def _covered(block: _Block, automaton: ahocorasick.Automaton, windows: np.ndarray, window: int, phrase: int) -> np.ndarray:
+    """Which words of the block lie in a confirmed window around a phrase of the automaton."""
     hit = np.zeros(len(block.hashes) + 1, np.int64)
-    chosen = block.chosen[_among(block.phrases[block.chosen], phrases)]
-    if len(chosen):
-        # A word is written as one character, so that the automaton has a node per word.
-        coded = ((block.hashes >> np.uint64(44)).astype(np.uint32) + np.uint32(0x10000)).tobytes().decode("utf-32-le")
-        automaton = ahocorasick.Automaton()
-        for at in chosen[np.unique(block.phrases[chosen], return_index=True)[1]]:
-            automaton.add_word(coded[at : at + phrase], 0)
-        automaton.make_automaton()
-        ends = np.fromiter((end for end, _ in automaton.iter(coded)), np.int64)
+    if len(automaton) and len(block.starts):
+        ends = np.fromiter((end for end, _ in automaton.iter(block.coded())), np.int64)
         near = np.zeros(len(block.hashes) + 1, np.int64)
         np.add.at(near, np.maximum(ends - window + 1, 0), 1)
         np.add.at(near, ends - phrase + 2, -1)
@@ -163,9 +174,10 @@ def remove_recurring_passages(
 
     def strip(table: pa.Table, told: pa.Table) -> pa.Table:
         phrases, windows = _known(told, 0), _known(told, 1)
+        automaton = _compile((b for _, b in blocks(table)) if len(phrases) else (), phrases, PHRASE)
         column, words, removed, kept = table["text"].to_pylist(), [], [], []
         for rows, block in blocks(table):
-            covered = _covered(block, phrases, windows, window, PHRASE)
+            covered = _covered(block, automaton, windows, window, PHRASE)
             bounds = block.words.bounds
             for at, first, last in zip(range(rows.start, rows.stop), bounds[:-1], bounds[1:]):
                 gone = covered[first:last]

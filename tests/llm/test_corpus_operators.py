@@ -53,6 +53,17 @@ def test_recurring_passages(spark, texts):
     assert passages.remove_recurring_passages(documents(spark, [])).count() == 0
 
 
+def test_one_automaton_finds_phrases_in_all_blocks():
+    window, size = 20, passages.PHRASE
+    shared = " ".join(f"s{i}" for i in range(window))
+    data = [np.frombuffer(f"{a} {shared} {b}".encode(), np.uint8) for a, b in (("one two", "three"), ("four", "five six"))]
+    first, second = (passages._Block(d, np.array([0, len(d)]), window, size) for d in data)
+    automaton = passages._compile([first], np.unique(first.phrases[first.chosen]), size)
+    windows = np.intersect1d(*(b.window_hashes(b.starts, window) for b in (first, second)))
+    assert passages._covered(first, automaton, windows, window, size).tolist() == [False] * 2 + [True] * window + [False]
+    assert passages._covered(second, automaton, windows, window, size).tolist() == [False] + [True] * window + [False] * 2
+
+
 def test_leaks_in_several_blocks(spark, texts):
     items = [(1, texts[1]), (2, "Cödé"), (3, None), (4, "!?"), (5, texts[1]), (None, texts[2])]
     items = spark.createDataFrame(items, "item_id int, text string")
