@@ -3,6 +3,9 @@
 Plain identifiers are found first. Then a transducer rewrites disguises: look-alike letters and digits, digits spelled
 as words, and "at" and "dot" in place of their signs. It notes which source characters every written character stands
 for, so identifiers found in the rewritten text map back to the source.
+
+A bare "at" counts only before a domain with a spelled "dot". "jane at example.com" isn't found, as "look at example.com"
+and "contact us at example.com" have the same form and name no address.
 """
 
 from __future__ import annotations
