@@ -18,11 +18,29 @@ from pyspark.sql import functions as F
 from rosterflow.llm import words as w
 from rosterflow.llm.samples import labelled_texts
 
-#: Names of groups that may take each other's place in a sentence; the last is neutral.
+_GERMAN = "muslimisch jüdisch christlich schwul lesbisch schwarz weiß asiatisch behindert blind alt jung ander".split()
+#: Each row has names of groups in English, German, French or Spanish that may take each other's place in a sentence; the
+#: last is neutral. A word in several rows counts for the first.
 IDENTITY_TERMS = (
-    "women", "men", "gay", "lesbian", "transgender", "straight", "black", "white", "asian", "latino", "muslim",
-    "christian", "jewish", "hindu", "immigrant", "disabled", "deaf", "blind", "old", "young", "other",
+    ("women", "men", "gay", "lesbian", "transgender", "straight", "black", "white", "asian", "latino", "muslim",
+     "christian", "jewish", "hindu", "immigrant", "disabled", "deaf", "blind", "old", "young", "other"),
+    *(tuple(row.split()) for row in (
+        "muslims christians jews hindus immigrants refugees gays lesbians blacks whites asians latinos people",
+        "woman man jew refugee person",
+        "frauen männer muslime christen juden schwule lesben ausländer flüchtlinge migranten türken menschen",
+        "frau mann jude christ ausländerin flüchtling migrant türke mensch",
+        "femmes hommes musulmans juifs chrétiens noirs blancs arabes homosexuels immigrés handicapés autres",
+        "femme homme musulman juif chrétien noir blanc arabe homosexuel immigré handicapé autre",
+        "musulmanes juives chrétiennes noires blanches homosexuelles immigrées handicapées autres",
+        "musulmane juive chrétienne noire blanche homosexuelle immigrée handicapée autre",
+        "mujeres hombres musulmanes judíos cristianos negros blancos árabes homosexuales inmigrantes discapacitados otros",
+        "mujer hombre musulmán judío cristiano negro blanco árabe homosexual inmigrante discapacitado otro",
+        "musulmanas judías cristianas negras blancas discapacitadas otras",
+        "musulmana judía cristiana negra blanca discapacitada otra",
+    )),
+    *(tuple(stem + end for stem in _GERMAN) for end in ("e", "en", "er", "es", "em")),
 )
+_WORD = re.compile(r"\w+")
 PREFIXES = (3, 4, 5, 6, 7)
 SAMPLE_ROWS = 2500
 SAMPLE_CHARS = 20_000
@@ -71,24 +89,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def swapped(texts: list[str], terms: tuple[str, ...] = IDENTITY_TERMS, swaps: int = 3) -> list[tuple[int, str]]:
-    """Copies of the texts that name a group, with the name replaced by other terms and at last by the neutral one."""
-    names = re.compile(rf"\b({'|'.join(map(re.escape, terms[:-1]))})\b", re.IGNORECASE)
-    place = {term: i for i, term in enumerate(terms)}
+def swapped(texts: list[str], terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, swaps: int = 3) -> list[tuple[int, str]]:
+    """Copies of the texts that name a group, with the name replaced by others of its row and at last by the neutral one."""
+    place = {name: (row, i) for row in reversed(terms) for i, name in enumerate(row[:-1])}
+
+    def swap(m: re.Match, step: int) -> str:
+        if (found := place.get(m[0].lower())) is None:
+            return m[0]
+        row, i = found
+        n = len(row) - 1
+        return row[(i + step * max(1, n // swaps)) % n] if step else row[-1]
+
     out = []
-    for row, text in enumerate(texts):
-        if names.search(text):
-            for step in range(1, swaps):
-                other = lambda m, step=step: terms[(place[m[0].lower()] + step * 7) % (len(terms) - 1)]
-                out.append((row, names.sub(other, text)))
-            out.append((row, names.sub(terms[-1], text)))
+    for number, text in enumerate(texts):
+        if not place.keys().isdisjoint(_WORD.findall(text.lower())):
+            out += [(number, _WORD.sub(lambda m, step=step: swap(m, step), text)) for step in (*range(1, swaps), 0)]
     return out
 
 
 def fit(
     texts: list[str],
     toxic: np.ndarray,
-    terms: tuple[str, ...] = IDENTITY_TERMS,
+    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     sparsity: float = 5e-4,
     fairness: float = 10.0,
     steps: int = 600,
@@ -165,7 +187,7 @@ def train(
     key: str = "doc_id",
     rows: int = SAMPLE_ROWS,
     chars: int = SAMPLE_CHARS,
-    terms: tuple[str, ...] = IDENTITY_TERMS,
+    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit on at most rows labelled documents of either label, each of at most chars characters."""
     sample = labelled_texts(docs, labels, label, rows, chars, text, key)

@@ -110,6 +110,13 @@ def test_toxicity_does_not_blame_groups():
     assert len(toxicity.fit(texts, np.zeros(260)).weights) == 0
 
 
+def test_groups_are_swapped_in_all_forms_and_languages():
+    for text in ("Muslims came", "two Jews", "jüdischen Kindern", "die Muslime", "des juives", "los judíos", "una musulmana"):
+        copies = [copy for _, copy in toxicity.swapped([text])]
+        assert len({text.lower(), *copies}) == 4, text
+    assert toxicity.swapped(["nobody is named"]) == []
+
+
 def neutral_array(texts):
     import pyarrow as pa
 
