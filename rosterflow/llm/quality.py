@@ -25,15 +25,20 @@ LEVEL = 6
 SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112 << 10
+TRAINING_BYTES = 8 << 10
 
 
-def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
-    """Trained if there is enough text to train on; otherwise the text itself."""
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary trained on all samples, of a quarter of their size at most; empty without text.
+
+    The trainer needs a few kilobytes, so less text counts several times.
+    """
     pieces = [s[i : i + 1024] for s in samples for i in range(0, len(s), 1024)]
-    if sum(map(len, pieces)) >= 16 * DICTIONARY_BYTES:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces)
-    whole = b"\n".join(samples)[:DICTIONARY_BYTES]
-    return zstandard.ZstdCompressionDict(whole, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    if not pieces:
+        return b""
+    size = sum(map(len, pieces))
+    pieces *= -(-TRAINING_BYTES // size)
+    return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(TRAINING_BYTES, size) // 4), pieces).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,7 @@ def train(
     for value in (0, 1):
         for i, words in enumerate(t for t, v in sample if v == value):
             split[value, i % 2].append(words.encode())
-    good, bad = (_dictionary(split[value, 0]).as_bytes() for value in (1, 0))
+    good, bad = (_dictionary(split[value, 0]) for value in (1, 0))
     rest = [(t, value) for value in (0, 1) for t in split[value, 1]]
     x = CompressionClassifier(good, bad).measures(pa.array([t for t, _ in rest], pa.large_binary()))
     return CompressionClassifier(good, bad, *_logistic(x, np.array([v for _, v in rest], float)))

@@ -44,7 +44,8 @@ _WORD = re.compile(r"\w+")
 PREFIXES = (3, 4, 5, 6, 7)
 SAMPLE_ROWS = 2500
 SAMPLE_CHARS = 20_000
-MOST_FEATURES = 4000
+#: Features that the descent takes in at a time.
+STEP_FEATURES = 500
 
 
 def _features(column: pa.Array, index: w.HashIndex | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +108,23 @@ def swapped(texts: list[str], terms: tuple[tuple[str, ...], ...] = IDENTITY_TERM
     return out
 
 
+def _swap_effects(texts: list[str], pairs: list[tuple[int, str]], index: w.HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, feature and sign of every feature that a swap brings (1) or takes away (-1); the others cancel out."""
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
+    for first in range(0, len(pairs), 256):
+        part = pairs[first : first + 256]
+        keys, signs = [], []
+        for sign, side in ((1.0, [t for _, t in part]), (-1.0, [texts[i] for i, _ in part])):
+            rows, features = _features(pa.array(side, pa.large_string()), index)
+            keys.append((rows + first) * len(index.known) + features)
+            signs.append(np.full(len(rows), sign))
+        keys, at, count = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+        once = count == 1
+        rows, features = np.divmod(keys[once], len(index.known))
+        found.append((rows.astype(np.int32), features.astype(np.int32), np.concatenate(signs)[at[once]]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def fit(
     texts: list[str],
     toxic: np.ndarray,
@@ -117,66 +135,73 @@ def fit(
 ) -> ToxicityModel:
     """Proximal gradient descent on the logistic loss plus the squared score changes of all swaps.
 
-    Both labels weigh the same. With one label only, every text gets the same score.
+    Every feature that two texts have takes part. Most get no weight in the end, so the descent starts with those that
+    would lower the loss most and takes in more until no other would lower it. Both labels weigh the same. With one label
+    only, every text gets the same score.
     """
     n1, n0 = toxic.sum(), (1 - toxic).sum()
     if not n1 or not n0:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((n1 + 0.5) / (n0 + 0.5))))
-    rows, hashes = _features(pa.array(texts, pa.large_string()))
-    features, column = np.unique(hashes, return_inverse=True)
-    share = np.bincount(column, np.where(toxic == 1, 1 / n1, 0)[rows]) - np.bincount(
-        column, np.where(toxic == 0, 1 / n0, 0)[rows]
-    )
-    often = np.bincount(column)
-    strength = np.abs(share) * (often > 1)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:MOST_FEATURES])
-    index = w.HashIndex(features[chosen])
-    rows, column = _features(pa.array(texts, pa.large_string()), index)
+    all_rows, hashes = _features(pa.array(texts, pa.large_string()))
+    known, count = np.unique(hashes, return_counts=True)
+    index = w.HashIndex(known[count > 1])
+    at, all_columns = index.find(hashes)
+    all_rows, all_columns = all_rows[at].astype(np.int32), all_columns.astype(np.int32)
+    del hashes, known, count, at
     pairs = swapped(texts, terms)
-    before = np.array([row for row, _ in pairs], np.int64)
-    swap_rows, swap_column = _features(pa.array([t for _, t in pairs], pa.large_string()), index)
-
-    n, size = len(texts), len(index.known)
+    all_swaps = _swap_effects(texts, pairs, index)
+    n, size, n_pairs = len(texts), len(index.known), max(1, len(pairs))
     weight = np.where(toxic == 1, 0.5 / n1, 0.5 / n0)
-    beta, bias = np.zeros(size), 0.0
-    ahead, ahead_bias, momentum, rate = beta, bias, 1.0, 1.0
-
-    def scores(x: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, x[column], n)
-
-    def changes(x: np.ndarray, plain: np.ndarray) -> np.ndarray:
-        return np.bincount(swap_rows, x[swap_column], len(pairs)) - plain[before]
+    beta, bias, active = np.zeros(size), 0.0, np.zeros(size, bool)
+
+    def slopes(x: np.ndarray, b: float, entries: tuple, swaps: tuple) -> tuple[float, np.ndarray, float]:
+        """Loss at x and b, and its slope in both."""
+        (rows, columns), (swap, swap_columns, sign) = entries, swaps
+        plain = np.bincount(rows, x[columns], n) + b
+        change = np.bincount(swap, sign * x[swap_columns], n_pairs)
+        error = weight * (1 / (1 + np.exp(-np.clip(plain, -30, 30))) - toxic)
+        value = (weight * np.logaddexp(0, np.where(toxic == 1, -plain, plain))).sum() + fairness * (change**2).sum() / (2 * n_pairs)
+        slope = np.bincount(columns, error[rows], len(x))
+        slope += np.bincount(swap_columns, sign * (fairness / n_pairs * change)[swap], len(x))
+        return value, slope, error.sum()
+
+    while True:
+        pull = np.abs(slopes(beta, bias, (all_rows, all_columns), all_swaps)[1]) * ~active
+        wanted = np.flatnonzero(pull > 1.02 * sparsity)
+        if not len(wanted):
+            break
+        active[wanted[np.argsort(-pull[wanted], kind="stable")[:STEP_FEATURES]]] = True
+        place = (np.cumsum(active) - 1).astype(np.int32)
+        mine, swapping = active[all_columns], active[all_swaps[1]]
+        entries = all_rows[mine], place[all_columns[mine]]
+        swaps = all_swaps[0][swapping], place[all_swaps[1][swapping]], all_swaps[2][swapping]
+        beta[active], bias = _descend(lambda x, b: slopes(x, b, entries, swaps), beta[active], bias, sparsity, steps)
+    used = np.flatnonzero(beta)
+    return ToxicityModel(index.known[used], beta[used], float(bias))
 
-    def loss(x: np.ndarray, b: float) -> tuple[float, np.ndarray, np.ndarray]:
-        plain = scores(x)
-        change = changes(x, plain) if len(pairs) else np.zeros(0)
-        margin = np.where(toxic == 1, 1, -1) * (plain + b)
-        value = (weight * np.logaddexp(0, -margin)).sum()
-        return value + fairness * (change**2).sum() / max(1, 2 * len(pairs)), plain, change
 
+def _descend(slopes, beta: np.ndarray, bias: float, sparsity: float, steps: int) -> tuple[np.ndarray, float]:
+    """Accelerated proximal gradient descent from beta and bias, until the weights hardly move."""
+    ahead, ahead_bias, momentum, rate = beta, bias, 1.0, 1.0
     for _ in range(steps):
-        value, plain, change = loss(ahead, ahead_bias)
-        error = weight * (1 / (1 + np.exp(-(plain + ahead_bias))) - toxic)
-        slope = np.bincount(column, error[rows], size)
-        if len(pairs):
-            pull = fairness * change / len(pairs)
-            slope += np.bincount(swap_column, pull[swap_rows], size)
-            slope -= np.bincount(column, np.bincount(before, pull, n)[rows], size)
+        value, slope, bias_slope = slopes(ahead, ahead_bias)
         while True:
             new = ahead - rate * slope
             new = np.sign(new) * np.maximum(np.abs(new) - rate * sparsity, 0)
-            new_bias = ahead_bias - rate * error.sum()
+            new_bias = ahead_bias - rate * bias_slope
             step, step_bias = new - ahead, new_bias - ahead_bias
-            bound = value + slope @ step + error.sum() * step_bias + (step @ step + step_bias**2) / (2 * rate)
-            if loss(new, new_bias)[0] <= bound + 1e-12 or rate < 1e-9:
+            bound = value + slope @ step + bias_slope * step_bias + (step @ step + step_bias**2) / (2 * rate)
+            if slopes(new, new_bias)[0] <= bound + 1e-12 or rate < 1e-9:
                 break
             rate /= 2
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = new + (momentum - 1) / following * (new - beta)
         ahead_bias = new_bias + (momentum - 1) / following * (new_bias - bias)
+        moved = np.abs(new - beta).max(initial=abs(new_bias - bias))
         beta, bias, momentum = new, new_bias, following
-    used = np.flatnonzero(beta)
-    return ToxicityModel(index.known[used], beta[used], float(bias))
+        if moved < 1e-4:
+            break
+    return beta, bias
 
 
 def train(

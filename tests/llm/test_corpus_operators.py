@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -96,6 +97,32 @@ def test_quality_on_held_out_texts(spark):
     assert docs.select(quality.score(untrained, docs["text"])).distinct().count() == 1
 
 
+@pytest.mark.parametrize("size", [1, 40, 4000, 400_000])
+def test_dictionaries_are_trained_alike_on_little_and_much_text(size):
+    draw = random.Random(size)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=min(size, 50))).encode() for _ in range(-(-size // 50))]
+    dictionary = zstandard.ZstdCompressionDict(quality._dictionary(texts))
+    assert dictionary.dict_id() != 0
+    assert len(dictionary) <= quality.DICTIONARY_BYTES
+    assert quality._dictionary([]) == quality._dictionary([b""]) == b""
+
+
+def test_toxicity_weighs_every_feature_that_helps(monkeypatch):
+    # Made-up words: each insult is rare, so none of them is among the first features taken in.
+    draw = random.Random(4)
+    plain = lambda: " ".join(draw.choices("we met people near the lake after lunch and talked".split(), k=12))
+    insults = ["".join(draw.choices("bcdfgklmnprst", k=8)) for _ in range(30)]
+    texts = [f"{plain()} {insults[i % 30]}" for i in range(300)] + [plain() for _ in range(300)]
+    toxic = np.repeat([1.0, 0.0], 300)
+    models = []
+    for step in (5, 10_000):
+        monkeypatch.setattr(toxicity, "STEP_FEATURES", step)
+        models.append(toxicity.fit(texts, toxic))
+    few, all_ = (m.probabilities(neutral_array(insults)) for m in models)
+    assert few.min() > 0.5 and np.abs(few - all_).max() < 0.05
+
+
 def test_toxicity_does_not_blame_groups():
     draw = random.Random(2)
     plain = lambda: " ".join(draw.choices("we met people near the lake after lunch and talked".split(), k=12))
