@@ -5,9 +5,8 @@ Accepted layouts, in priority order: ``d/M/yyyy``, ``yyyy-M-d`` and
 and the whole (edge-trimmed) value must match.  Impossible dates, two-digit
 years, time parts and anything else give NULL, never an error.
 
-The layout is recognised with two anchored patterns; the parts are then cut
-with plain string functions and checked with date arithmetic, which keeps
-the per-row cost low.
+The layout is recognised with an anchored pattern. A day-first value is turned round, so one cast reads both and
+rejects impossible dates.
 """
 
 from __future__ import annotations
@@ -23,18 +22,11 @@ YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 def parse_trimmed_date(text: Column) -> Column:
     """DATE of an already edge-trimmed value (see module docstring)."""
-    day_first = text.rlike(DAY_FIRST)
-    year_first = text.rlike(YEAR_FIRST)
-    unified = F.translate(text, "/", "-")
-    first = F.substring_index(unified, "-", 1).try_cast("int")
-    middle = F.substring_index(F.substring_index(unified, "-", 2), "-", -1).try_cast("int")
-    last = F.substring_index(unified, "-", -1).try_cast("int")
-    y = F.when(day_first, last).otherwise(first)
-    d = F.when(day_first, first).otherwise(last)
-    m = middle
-    plausible = (day_first | year_first) & (y >= 1) & m.between(1, 12) & (d >= 1)
-    fits = d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(plausible, F.when(fits, F.make_date(y, m, d)))
+    dashed = F.translate(text, "/", "-")
+    month = F.substring_index(F.substring_index(dashed, "-", 2), "-", -1)
+    turned = F.concat_ws("-", F.right(text, F.lit(4)), month, F.substring_index(dashed, "-", 1))
+    value = F.when(text.rlike(DAY_FIRST), turned).when(text.rlike(YEAR_FIRST), text)
+    return F.when(~value.startswith("0000"), value.try_cast("date"))
 
 
 def parse_date(value: Column) -> Column:

@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIX_DIGITS = r"^[0-9]{6}$"
-_YEAR_DASH_MONTH = r"^[0-9]{4}-[0-9]{2}$"
-
-
-def parent_folder(path: Column) -> Column:
-    """The folder segment right before the file name; '' when there is none."""
-    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+# A parent folder that names a period: MMYYYY in groups 1 and 2, or YYYY-MM in groups 3 and 4.
+_PERIOD_FOLDER = r"(?:^|/)(?:([0-9]{2})([0-9]{4})|([0-9]{4})-([0-9]{2}))/[^/]*$"
 
 
 def base_name(path: Column) -> Column:
@@ -25,20 +20,11 @@ def period_from_path(path: Column, fallback_year: int) -> tuple[Column, Column]:
     ``MMYYYY`` gives month then year and ``YYYY-MM`` year then month, neither
     validated; any other folder gives ``fallback_year`` and month 0.
     """
-    folder = parent_folder(path)
-    six = folder.rlike(_SIX_DIGITS)
-    dashed = folder.rlike(_YEAR_DASH_MONTH)
-    anio = (
-        F.when(six, F.substring(folder, 3, 4).cast("int"))
-        .when(dashed, F.substring(folder, 1, 4).cast("int"))
-        .otherwise(F.lit(fallback_year))
-    )
-    mes = (
-        F.when(six, F.substring(folder, 1, 2).cast("int"))
-        .when(dashed, F.substring(folder, 6, 2).cast("int"))
-        .otherwise(F.lit(0))
-    )
-    return anio.cast("int"), mes.cast("int")
+
+    def part(*groups: int) -> Column:
+        return F.concat(*[F.regexp_extract(path, _PERIOD_FOLDER, g) for g in groups]).try_cast("int")
+
+    return F.coalesce(part(2, 3), F.lit(fallback_year)), F.coalesce(part(1, 4), F.lit(0))
 
 
 def period_label(anio: Column, mes: Column) -> Column:

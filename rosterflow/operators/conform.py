@@ -7,26 +7,25 @@ from pyspark.sql import functions as F
 
 from rosterflow.config import DEFAULT_RULES, SILVER_COLUMNS, RosterRules
 from rosterflow.functions.dates import parse_trimmed_date
-from rosterflow.functions.text import normalize_text, null_if_token, strip_edge_spaces
+from rosterflow.functions.text import normalize_text, strip_edge_spaces
 
 
-def _alias_value(df: DataFrame, aliases: tuple[str, ...], rules: RosterRules) -> Column | None:
+def _alias_value(df: DataFrame, aliases: tuple[str, ...]) -> Column | None:
     present = [a for a in aliases if a in df.columns]
     if not present:
         return None
-    vals = [null_if_token(F.col(a).cast("string"), rules.null_tokens) for a in present]
-    return vals[0] if len(vals) == 1 else F.coalesce(*vals)
+    return F.coalesce(*[F.col(a).cast("string") for a in present])
 
 
 def coalesce_aliases(raw: DataFrame, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
     """Nine canonical fields, each from the first alias with a value, copied unchanged.
 
-    A value of spaces counts as present and hides later aliases.  With no
+    ``raw`` is the raw layer, where empty fields are NULL.  A value of spaces counts as present and hides later aliases.  With no
     value, dates are NULL and the other fields ''.
     """
     cols = []
     for name, aliases in rules.aliases:
-        value = _alias_value(raw, aliases, rules)
+        value = _alias_value(raw, aliases)
         default = F.lit(None).cast("string") if name in rules.date_fields else F.lit("")
         cols.append((F.coalesce(value, default) if value is not None else default).alias(name))
     return raw.select(*cols, "anio", "mes", "source_file")

@@ -1,12 +1,11 @@
-"""Duplicate detection: fingerprint, rank copies, split survivors from the quarantine.
-
-Copies of a row share every cleaned field and the period, so they can only
-differ by ``source_file``.  Instead of shuffling every copy into one window
-partition per fingerprint (a single fingerprint may hold a large share of
-all rows), the copies are first counted per (fingerprint, file) with a
-map-side partial aggregate.  The ranking window then sees at most one row
-per file for each fingerprint, and the quarantine is expanded back to one row
-per copy in bounded chunks spread over many tasks.
+"""Duplicate detection: one row per group of copies for the master, every later copy for the quarantine.
+
+Copies of a row share every cleaned field and the period, so they can only differ by ``source_file``.  The survivors are
+therefore one aggregate over those fields: the greatest file name and the number of copies.  A row that makes up a large
+share of all rows shrinks to one row per task before anything is shuffled.
+
+The quarantine needs the copies of each file too.  They are counted per (fingerprint, file), ranked with one row per file
+in the window, and expanded back to one row per copy in bounded chunks spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +24,22 @@ def with_fingerprint(silver: DataFrame, rules: RosterRules = DEFAULT_RULES) -> D
     return silver.withColumn("ROW_HASH", row_hash(rules))
 
 
+def distinct_rows(silver: DataFrame) -> DataFrame:
+    """One row per group of copies: the one from the greatest file name (byte order), and ``copies``, how many there are."""
+    groups = silver.groupBy(*_FIELDS_BUT_FILE).agg(F.max("source_file").alias("source_file"), F.count("*").alias("copies"))
+    return groups.select(*SILVER_COLUMNS, "copies")
+
+
+def repeated_rows(silver: DataFrame) -> DataFrame:
+    """Cleaned rows that may have copies: all that do, and few others.
+
+    Only a 64-bit hash of each row is shuffled to find them, so the rows themselves stay where they are.
+    """
+    key = F.xxhash64(*_FIELDS_BUT_FILE)
+    repeated = silver.groupBy(key.alias("__key")).count().where("count > 1").select("__key")
+    return silver.join(repeated, key == F.col("__key"), "left_semi")
+
+
 def copies_per_file(hashed: DataFrame) -> DataFrame:
     """One row per (ROW_HASH, source_file) with the shared fields and the number of copies.
 
@@ -58,22 +73,6 @@ def survivors(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.col("first_rank") == 1).select(*SILVER_COLUMNS, "ROW_HASH")
 
 
-def repeated_fingerprints(hashed: DataFrame) -> DataFrame:
-    """Fingerprints of more than one row: usually few, and found by shuffling only the fingerprints."""
-    return hashed.groupBy("ROW_HASH").count().where(F.col("count") > 1).select("ROW_HASH")
-
-
-def ranked_repeats(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Per-file counted and ranked copies of the repeated fingerprints alone."""
-    return rank_copies(copies_per_file(hashed.join(repeated, "ROW_HASH", "left_semi")))
-
-
-def distinct_rows(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One row per fingerprint, as ``survivors``; rows without copies are neither grouped nor ranked."""
-    single = hashed.join(repeated, "ROW_HASH", "left_anti").select(*SILVER_COLUMNS, "ROW_HASH")
-    return single.unionByName(survivors(ranked_repeats(hashed, repeated)))
-
-
 def quarantined_copies(ranked: DataFrame, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
     """Every copy ranked 2 or later, one row each, with its rank ``rn``.
 

@@ -52,11 +52,13 @@ def person_months(master: DataFrame) -> DataFrame:
     return monthly(master).select("ID_PCTE", "midx").distinct()
 
 
-def _consecutive_months(master: DataFrame) -> DataFrame:
-    """Months m of the master whose previous calendar month is also a master month."""
-    months = master_months(master)
-    prev = months.select((F.col("midx") + 1).alias("midx"))
-    return months.join(prev, "midx", "left_semi")
+def here_and_before(master: DataFrame) -> DataFrame:
+    """Two rows per person, centre and month: the month itself (``here``) and the next one (not ``here``).
+
+    Grouping them shows, for each month, where a person is and was the month before, without joining months.
+    """
+    twice = monthly(master).select("ID_PCTE", "NOMBRE_CENTRO", "midx", F.explode(F.array(F.lit(0), F.lit(1))).alias("step"))
+    return twice.select("ID_PCTE", "NOMBRE_CENTRO", (F.col("midx") + F.col("step")).alias("midx"), (F.col("step") == 0).alias("here"))
 
 
 # --- September cut-off ------------------------------------------------------
@@ -176,38 +178,38 @@ def rejection_rate_by_centre(master: DataFrame) -> DataFrame:
 
 
 def new_and_lost_enrolments(master: DataFrame) -> DataFrame:
-    """Per centre and month: persons new, lost and staying against the previous month."""
-    pcm = person_centre_months(master)
-    cur = pcm.withColumn("here", F.lit(True))
-    before = pcm.select("ID_PCTE", "NOMBRE_CENTRO", (F.col("midx") + 1).alias("midx"), F.lit(True).alias("before"))
-    both = cur.join(before, ["ID_PCTE", "NOMBRE_CENTRO", "midx"], "full").join(
-        _consecutive_months(master), "midx", "left_semi"
+    """Per centre and month: persons new, lost and staying against the previous month.
+
+    Months missing from the master, and those that follow one, are left out.
+    """
+    here, was = F.col("here"), F.col("was")
+    presence = here_and_before(master).groupBy("ID_PCTE", "NOMBRE_CENTRO", "midx").agg(
+        F.bool_or("here").alias("here"), F.bool_or(~F.col("here")).alias("was")
     )
-    here = F.coalesce(F.col("here"), F.lit(False))
-    was = F.coalesce(F.col("before"), F.lit(False))
-    return both.groupBy("midx", "NOMBRE_CENTRO").agg(
-        F.count_if(here & ~was).alias("new"),
-        F.count_if(was & ~here).alias("lost"),
-        F.count_if(here & was).alias("stayed"),
-    ).select(*_anio_mes(), "NOMBRE_CENTRO", "new", "lost", "stayed")
+    counts = presence.groupBy("midx", "NOMBRE_CENTRO").agg(
+        F.count_if(here & ~was).alias("new"), F.count_if(was & ~here).alias("lost"), F.count_if(here & was).alias("stayed")
+    )
+    month = Window.partitionBy("midx")
+    both = (F.sum(F.col("new") + F.col("stayed")).over(month) > 0) & (F.sum(F.col("lost") + F.col("stayed")).over(month) > 0)
+    return counts.withColumn("both", both).where("both").select(*_anio_mes(), "NOMBRE_CENTRO", "new", "lost", "stayed")
 
 
 def centre_transfers(master: DataFrame) -> DataFrame:
     """Persons moving from one centre to another between consecutive months.
 
     A person counts once for every (left centre, joined centre) pair of the
-    month; each side holds at most one row per centre of the scope list.
+    month; each side holds at most the centres of the scope list.
     """
-    pcm = person_centre_months(master)
-    shifted = pcm.select("ID_PCTE", "NOMBRE_CENTRO", (F.col("midx") + 1).alias("midx"))
-    months = _consecutive_months(master)
-    joined_centres = pcm.join(shifted, ["ID_PCTE", "NOMBRE_CENTRO", "midx"], "left_anti").join(months, "midx", "left_semi")
-    left_centres = shifted.join(pcm, ["ID_PCTE", "NOMBRE_CENTRO", "midx"], "left_anti").join(months, "midx", "left_semi")
-    pairs = left_centres.withColumnRenamed("NOMBRE_CENTRO", "from_centre").join(
-        joined_centres.withColumnRenamed("NOMBRE_CENTRO", "to_centre"), ["ID_PCTE", "midx"]
+    at = here_and_before(master).groupBy("ID_PCTE", "midx").agg(
+        F.collect_set(F.when(F.col("here"), F.col("NOMBRE_CENTRO"))).alias("now"),
+        F.collect_set(F.when(~F.col("here"), F.col("NOMBRE_CENTRO"))).alias("before"),
     )
-    return pairs.groupBy("midx", "from_centre", "to_centre").agg(F.count("*").alias("persons")).select(
-        *_anio_mes(), "from_centre", "to_centre", "persons"
+    return (
+        at.withColumn("from_centre", F.explode(F.array_except("before", "now")))
+        .withColumn("to_centre", F.explode(F.array_except("now", "before")))
+        .groupBy("midx", "from_centre", "to_centre")
+        .agg(F.count("*").alias("persons"))
+        .select(*_anio_mes(), "from_centre", "to_centre", "persons")
     )
 
 

@@ -58,14 +58,18 @@ def fit_rejection_weights(train: DataFrame, label: Column, smoothing: float = 20
 
 
 def score_rejection(rows: DataFrame, weights: DataFrame, prior: float, key: str = "ROW_HASH") -> DataFrame:
-    """``key`` and p_rechazo: the logistic of the prior plus the weights of the row's values."""
-    scored = (
-        _feature_rows(rows, [key])
-        .join(weights, ["feature", "value"], "left")
-        .groupBy(key)
-        .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("z"))
-    )
-    return scored.select(key, (1.0 / (1.0 + F.exp(-(F.col("z") + F.lit(prior))))).alias("p_rechazo"))
+    """``key`` and p_rechazo: the logistic of the prior plus the weights of the row's values.
+
+    The weights of each feature are a small table of their own, joined to the rows, so the rows aren't regrouped.
+    """
+    scored, total = rows, F.lit(prior)
+    for name, value in risk_features().items():
+        table = weights.where(F.col("feature") == name).select(
+            F.col("value").alias(f"__{name}"), F.col("weight").alias(f"__{name}_weight")
+        )
+        scored = scored.join(table, F.coalesce(value.cast("string"), F.lit("")) == F.col(f"__{name}"), "left")
+        total = total + F.coalesce(F.col(f"__{name}_weight"), F.lit(0.0))
+    return scored.select(key, (1.0 / (1.0 + F.exp(-total))).alias("p_rechazo"))
 
 
 def rejection_risk(

@@ -141,31 +141,25 @@ def fold_name(name: Column) -> Column:
 
 
 def fuzzy_centre_matching(
-    silver: DataFrame,
-    centres: DataFrame,
-    catalogue: NameList,
-    max_distance: int = 3,
+    silver: DataFrame, centres: DataFrame, catalogue: NameList, max_distance: int = 3, block: int = 1000
 ) -> DataFrame:
     """Nearest catalogue centre (Levenshtein on folded names) for each unknown name.
 
-    Every distinct name is compared with the whole catalogue, which reaches it as one array; no join of names with
-    centres.
+    Every distinct name is compared with the catalogue in blocks of about ``block`` centres.  The names of two result
+    columns differ only in case, so the session needs ``spark.sql.caseSensitive`` to write or select them.
     """
-    centre = F.struct(F.col("cod_centro").alias("cod"), F.col("nombre_centro").alias("name"))
-    entries = centres.agg(F.sort_array(F.collect_list(centre))).scalar()
-    names = catalogue.contains(silver.select("NOMBRE_CENTRO").distinct(), "NOMBRE_CENTRO", "__known").where(
-        ~F.col("__known")
-    )
+    blocks = 1 + centres.count() // block
+    number = F.pmod(F.xxhash64("cod_centro"), F.lit(blocks)).cast("int").alias("block")
+    entry = F.struct(F.col("cod_centro").alias("cod"), F.col("nombre_centro").alias("name"))
+    entries = centres.groupBy(number).agg(F.collect_list(entry).alias("entries"))
+    names = catalogue.contains(silver.select("NOMBRE_CENTRO").distinct(), "NOMBRE_CENTRO", "__known").where("NOT __known")
     folded = fold_name(F.col("NOMBRE_CENTRO"))
     scored = F.transform(
-        F.col("entries"),
-        lambda e: F.struct(
-            F.levenshtein(folded, fold_name(e["name"])).alias("distance"),
-            e["cod"].alias("cod"),
-            e["name"].alias("name"),
-        ),
+        "entries",
+        lambda e: F.struct(F.levenshtein(folded, fold_name(e["name"])).alias("distance"), e["cod"], e["name"]),
     )
-    best = names.withColumn("entries", entries).withColumn("best", F.array_min(scored))
+    compared = names.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(entries, "block")
+    best = compared.groupBy("NOMBRE_CENTRO").agg(F.min(F.array_min(scored)).alias("best"))
     close = F.col("best.distance") <= max_distance
     return best.select(
         "NOMBRE_CENTRO",

@@ -353,8 +353,13 @@ def frequent_centre_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fuzzy_centre_matching(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nearest catalogue centre for each unknown cleaned centre name."""
-    layers = _layers(spark, base_dir)
+    """Nearest catalogue centre for each unknown cleaned centre name.
+
+    Two of the columns differ only in case, so the result belongs to a session of its own that tells them apart.
+    """
+    cased = spark.newSession()
+    cased.conf.set("spark.sql.caseSensitive", "true")
+    layers = _layers(cased, base_dir)
     return quality.fuzzy_centre_matching(layers.silver, layers.centres, layers.catalogue)
 
 

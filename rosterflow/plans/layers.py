@@ -20,6 +20,12 @@ from rosterflow.session import prepare
 from rosterflow.sources.tables import LandingTables
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """``lines``, dealt out to all cores if their scan has fewer tasks, since cleaning a row costs more than moving it."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores)
+
+
 class RosterLayers:
     """Raw, cleaned, deduplicated and published layers of one load."""
 
@@ -62,7 +68,7 @@ class RosterLayers:
     # raw and cleaned -----------------------------------------------------
     @cached_property
     def raw(self) -> DataFrame:
-        return ingest.raw_layer(self.lines, self.rules)
+        return ingest.raw_layer(spread(self.lines), self.rules)
 
     @cached_property
     def aliased(self) -> DataFrame:
@@ -81,18 +87,13 @@ class RosterLayers:
     def ranked(self) -> DataFrame:
         return dedup.rank_copies(dedup.copies_per_file(self.hashed))
 
-    @cached_property
-    def repeated(self) -> DataFrame:
-        return dedup.repeated_fingerprints(self.hashed)
-
     @cached_property
     def survivors(self) -> DataFrame:
-        return dedup.distinct_rows(self.hashed, self.repeated)
+        return dedup.with_fingerprint(dedup.distinct_rows(self.silver), self.rules).drop("copies")
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        copies = dedup.ranked_repeats(self.hashed, self.repeated)
-        return gold.quarantine_rows(dedup.quarantined_copies(copies, self.rules), self.scope, self.rules)
+        return gold.quarantine_rows(dedup.quarantined_copies(self.ranked, self.rules), self.scope, self.rules)
 
     @cached_property
     def master_with_hash(self) -> DataFrame:

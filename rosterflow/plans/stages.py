@@ -78,7 +78,9 @@ def run_ingest(ctx: RunContext, lines: DataFrame, files: DataFrame, only_paths:
         lines = lines.join(only_paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
     listed = ingest.periods_of_files(ingest.list_landing_inputs(files, rules), rules)
     filled = lines.select(F.col("source_path").alias("path")).distinct()
-    io.write_raw(ingest.raw_layer(lines, rules), ctx.paths.raw, emptied=listed.join(filled, "path", "left_anti"))
+    # A file's lines go to one task, or to several if there are many.
+    together = lines.hint("rebalance", "source_path")
+    io.write_raw(ingest.raw_layer(together, rules), ctx.paths.raw, emptied=listed.join(filled, "path", "left_anti"))
     io.write_report(ingest.ingest_ledger(lines, files, ctx.run_ts, rules), f"{ctx.paths.ledger}/run={ctx.stamp}")
     return io.read_ledger(ctx.spark, ctx.paths.ledger).where(F.col("Timestamp") == F.lit(ctx.run_ts))
 
@@ -112,23 +114,18 @@ def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None =
     if previous is not None:
         silver = silver.join(periods, ["anio", "mes"], "left_semi")
     scope = network_scope(centres)
-    hashed = dedup.with_fingerprint(silver, rules)
-    repeated = dedup.repeated_fingerprints(hashed).persist()
-    try:
-        master = gold.master_rows(dedup.distinct_rows(hashed, repeated), scope, rules)
-        copies = dedup.quarantined_copies(dedup.ranked_repeats(hashed, repeated), rules)
-        quarantine = gold.quarantine_rows(copies, scope, rules)
-        if previous is not None:
-            kept = previous.join(periods, ["anio", "mes"], "left_anti")
-            master = kept.withColumn("ROW_HASH", row_hash(rules)).unionByName(master)
-            old_quarantine = io.read_latest_quarantine(ctx.spark, ctx.paths.quarantine)
-            if old_quarantine is not None:
-                quarantine = old_quarantine.join(periods, ["anio", "mes"], "left_anti").unionByName(quarantine)
-        name = ctx.snapshot_name()
-        io.write_quarantine(quarantine, ctx.paths.quarantine, name)
-        snapshot = io.write_snapshot(gold.clustered(master), ctx.paths.master, name)
-    finally:
-        repeated.unpersist()
+    master = gold.master_rows(dedup.with_fingerprint(dedup.distinct_rows(silver), rules), scope, rules)
+    copies = dedup.ranked_copies(dedup.repeated_rows(silver), rules)
+    quarantine = gold.quarantine_rows(dedup.quarantined_copies(copies, rules), scope, rules)
+    if previous is not None:
+        kept = previous.join(periods, ["anio", "mes"], "left_anti")
+        master = kept.withColumn("ROW_HASH", row_hash(rules)).unionByName(master)
+        old_quarantine = io.read_latest_quarantine(ctx.spark, ctx.paths.quarantine)
+        if old_quarantine is not None:
+            quarantine = old_quarantine.join(periods, ["anio", "mes"], "left_anti").unionByName(quarantine)
+    name = ctx.snapshot_name()
+    io.write_quarantine(quarantine, ctx.paths.quarantine, name)
+    snapshot = io.write_snapshot(gold.clustered(master), ctx.paths.master, name)
     published = io.read_latest_snapshot(ctx.spark, ctx.paths.master)
     io.write_extracts(gold.cutoff_slice(published, rules), ctx.paths.extracts)
     return snapshot
@@ -147,9 +144,11 @@ def audit_frame(ctx: RunContext, centres: DataFrame) -> DataFrame:
     return audit.audit_report(raw, silver, master, scope, ctx.run_ts, ctx.user, ctx.host, ctx.rules)
 
 
-def run_audit(ctx: RunContext, centres: DataFrame) -> None:
-    """Write this run's audit report as a timestamped CSV; a restarted run replaces its own."""
-    io.write_report(audit_frame(ctx, centres), f"{ctx.paths.audit}/audit_{ctx.stamp}.csv")
+def run_audit(ctx: RunContext, centres: DataFrame) -> DataFrame:
+    """Write this run's audit report as a timestamped CSV and return its rows; a restarted run replaces its own."""
+    path = f"{ctx.paths.audit}/audit_{ctx.stamp}.csv"
+    io.write_report(audit_frame(ctx, centres), path)
+    return io.read_report(ctx.spark, path, io.AUDIT_SCHEMA)
 
 
 # --- totals and manifest ---------------------------------------------------------------------

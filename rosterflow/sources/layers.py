@@ -39,6 +39,17 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("Timestamp_Ejecucion", T.TimestampType()),
+        *[T.StructField(c, T.StringType()) for c in ("Usuario_Ejecutor", "Maquina", "Periodo_Auditado", "ETAPA")],
+        *[T.StructField(c, T.LongType()) for c in ("IN", "OUT", "DIFF")],
+        T.StructField("PCT", T.DoubleType()),
+        T.StructField("MISSING", T.LongType()),
+    ]
+)
+
+
 def _type_of(column: str) -> T.DataType:
     if column.startswith("FECHA"):
         return T.DateType()
@@ -153,7 +164,8 @@ def write_raw(raw: DataFrame, path: str, emptied: DataFrame | None = None) -> No
     """Write raw rows partitioned by period and file, replacing only the files present.
 
     ``emptied`` (anio, mes, source_file) names loaded files without lines.  Each gets a row marked ``vacant``, which
-    takes the place of lines from an earlier load and which readers skip.
+    takes the place of lines from an earlier load and which readers skip.  Every task writes a
+    file for each partition it holds, so the rows of a source file should come together.
     """
     if emptied is not None:
         marks = emptied.select("anio", "mes", "source_file", F.lit(True).alias("vacant"))
@@ -178,13 +190,13 @@ def write_clean(silver: DataFrame, path: str, periods: DataFrame | None = None)
     """Write the cleaned layer partitioned by period.
 
     By default the whole layer is replaced; with ``periods`` (anio, mes) only those are, also if they have no rows
-    left: each gets a row without an ID, which readers skip.  Rows are written from the tasks that cleaned them,
-    without a shuffle; each task writes one file per period it holds.
+    left: each gets a row without an ID, which readers skip.  A period goes to one task, or to several if it is large.
     """
     if periods is not None:
         silver = silver.unionByName(periods.select("anio", "mes", F.lit("").alias("RUN")), allowMissingColumns=True)
     (
-        silver.write.mode("overwrite")
+        silver.hint("rebalance", "anio", "mes")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if periods is None else "dynamic")
         .partitionBy("anio", "mes")
         .parquet(path)
@@ -287,14 +299,12 @@ def write_report(df: DataFrame, path: str) -> None:
     )
 
 
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a report, or of all reports in a folder."""
+    reader = spark.read.schema(schema).option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+    return reader.csv(path).select(*schema.fieldNames())
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     """Every ledger row ever appended, or None when no ledger exists yet."""
-    if not FileSystem(spark).exists(path):
-        return None
-    return (
-        spark.read.schema(LEDGER_SCHEMA)
-        .option("header", "true")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-        .select(*LEDGER_SCHEMA.fieldNames())
-    )
+    return read_report(spark, path, LEDGER_SCHEMA) if FileSystem(spark).exists(path) else None

@@ -9,7 +9,8 @@ import tempfile
 import pyarrow.parquet as pq
 
 from rosterflow.config import MASTER_SORT
-from rosterflow.plans import stages
+from rosterflow.operators import enrolment
+from rosterflow.plans import jobs, stages
 from rosterflow.plans.layers import RosterLayers
 
 
@@ -24,6 +25,21 @@ def test_master_plan_has_no_python_and_prunes_columns(spark, data_dir):
     assert "NOTA" not in plan
 
 
+def test_master_scans_the_lines_once(spark, data_dir):
+    layers = RosterLayers.from_dir(spark, f"{data_dir}/sf0.001")
+    for frame in (layers.master, layers.survivors, enrolment.new_and_lost_enrolments(layers.master)):
+        assert _plan(frame).split("== Initial Plan ==")[0].count("roster_rows.parquet") == 1
+
+
+def test_audit_and_matching_jobs_can_be_written(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    for name in ("layer_audit", "fuzzy_centre_matching"):
+        getattr(jobs, name)(spark, folder).write.parquet(f"{scratch_dir}/{name}")
+    audit = spark.read.parquet(f"{scratch_dir}/layer_audit")
+    assert audit.where("ETAPA = 'BRONZE_VS_SILVER'").count() == audit.count() / 2 > 0
+    assert audit.agg({"MISSING": "sum"}).first()[0] == 0
+
+
 def test_written_layers(spark, data_dir):
     layers = RosterLayers.from_dir(spark, f"{data_dir}/sf0.001")
     ctx = stages.RunContext(spark, tempfile.mkdtemp(prefix="files-"))

@@ -27,8 +27,7 @@ def _centres(spark):
 
 
 def _survivors(silver):
-    hashed = dedup.with_fingerprint(silver)
-    return dedup.distinct_rows(hashed, dedup.repeated_fingerprints(hashed))
+    return dedup.with_fingerprint(dedup.distinct_rows(silver)).drop("copies")
 
 
 def _master(spark, rows):
