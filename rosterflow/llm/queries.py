@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import leakage, lines, nearest, passages, personal, pieces, quality, simhash, toxicity, url_rules
+from rosterflow.llm import leakage, lines, nearest, passages, personal, pieces, quality, simhash, toxicity, url_rules, whitening
 
 #: Bytes of text that go to a Python worker at a time, so that long texts don't fill its memory.
 BATCH_BYTES = str(8 << 20)
@@ -133,3 +133,22 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best other vectors by inner product for every fiftieth vector."""
     return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four directions in which the vectors vary most, each scaled to variance one."""
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=4, steps=256)
+    if model is None:
+        nothing = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], nothing)
+    found = vectors.select("vec_id", whitening.whiten(model, vectors["embedding"]).alias("found")).where("found IS NOT NULL")
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, model.explained.tolist())), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
