@@ -346,39 +346,6 @@ def monthly_person_state(master: DataFrame) -> DataFrame:
     return monthly(master).groupBy("ID_PCTE", "midx").agg(F.max(state).alias("state"))
 
 
-def versions_from_states(states: DataFrame, months: DataFrame) -> DataFrame:
-    """Collapse (ID_PCTE, midx, state) into versions: runs of consecutive months with one state.
-
-    ``months`` is :func:`months_with_last` of the master the states come from.
-    """
-    w = Window.partitionBy("ID_PCTE").orderBy("midx")
-    starts = states.withColumn(
-        "starts",
-        (
-            F.lag("midx").over(w).isNull()
-            | (F.col("midx") != F.lag("midx").over(w) + 1)
-            | (F.col("state") != F.lag("state").over(w))
-        ).cast("int"),
-    ).withColumn("version", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = starts.groupBy("ID_PCTE", "version").agg(
-        F.min("midx").alias("first"), F.max("midx").alias("midx"), F.first("state").alias("state")
-    )
-    return versions.join(months.withColumnRenamed("last", "latest"), "midx").withColumnRenamed("midx", "last").select(
-        "ID_PCTE",
-        month_start(F.col("first")).alias("valid_from"),
-        month_start(F.col("last")).alias("valid_to"),
-        F.col("state.NOMBRE_CENTRO").alias("NOMBRE_CENTRO"),
-        F.col("state.TRAMO").alias("TRAMO"),
-        F.col("state.ACEPTADO_RECHAZADO").alias("ACEPTADO_RECHAZADO"),
-        (F.col("last") == F.col("latest")).alias("is_current"),
-    )
-
-
-def person_history(master: DataFrame) -> DataFrame:
-    """Versioned history of each person's centre, tier and status (type-2 dimension)."""
-    return versions_from_states(monthly_person_state(master), months_with_last(master))
-
-
 def birth_date_conflicts(master: DataFrame) -> DataFrame:
     """Persons recorded with more than one birth date."""
     dates = (

@@ -28,6 +28,7 @@ from rosterflow.plans.layers import RosterLayers
 from rosterflow.plans.stages import RunContext
 from rosterflow.session import shared_dir
 from rosterflow.sources import layers as io
+from rosterflow.sources.history import PersonHistory
 
 
 def _layers(spark: SparkSession, base_dir: str) -> RosterLayers:
@@ -222,8 +223,10 @@ def person_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def person_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versioned history of each person's centre, tier and status."""
-    return enrolment.person_history(_layers(spark, base_dir).master)
+    """Merge every month into a new history table and return the versions of each person's centre, tier and status."""
+    history = PersonHistory(spark, f"{_new_run(spark).paths.root}/history")
+    history.merge(enrolment.monthly_person_state(_layers(spark, base_dir).master), months=None)
+    return history.read()
 
 
 def birth_date_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

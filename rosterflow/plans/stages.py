@@ -87,22 +87,22 @@ def run_ingest(ctx: RunContext, lines: DataFrame, files: DataFrame, only_paths:
 
 # --- conform -------------------------------------------------------------------------
 
-def run_conform(ctx: RunContext, periods: DataFrame | None = None) -> None:
-    """Rebuild the cleaned layer from the raw layer: all of it, or only ``periods`` (anio, mes)."""
+def run_conform(ctx: RunContext, periods: io.Periods | None = None) -> None:
+    """Rebuild the cleaned layer from the raw layer: all of it, or only ``periods``; no others are read then."""
     if not FileSystem(ctx.spark).exists(ctx.paths.raw):
         raise FileNotFoundError(f"raw layer missing: {ctx.paths.raw}")
     raw = io.read_raw(ctx.spark, ctx.paths.raw, ctx.rules)
     if periods is not None:
-        raw = raw.join(periods, ["anio", "mes"], "left_semi")
+        raw = raw.where(io.in_periods(periods))
     io.write_clean(conform.conform(raw, ctx.rules), ctx.paths.clean, periods)
 
 
 # --- publish ---------------------------------------------------------------------------
 
-def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None = None) -> str:
+def run_publish(ctx: RunContext, centres: DataFrame, periods: io.Periods | None = None) -> str:
     """Deduplicate and enrich the cleaned layer; write master, quarantine and extracts.
 
-    With ``periods`` (anio, mes) only those periods are recomputed: the rows
+    With ``periods`` only those are read from the cleaned layer and recomputed: the rows
     of other periods are carried over from the current master and
     quarantine, which is exact because duplicates never cross periods.  The
     new master snapshot is written next to the previous ones and is only
@@ -112,17 +112,17 @@ def run_publish(ctx: RunContext, centres: DataFrame, periods: DataFrame | None =
     silver = io.read_clean(ctx.spark, ctx.paths.clean)
     previous = io.read_latest_snapshot(ctx.spark, ctx.paths.master) if periods is not None else None
     if previous is not None:
-        silver = silver.join(periods, ["anio", "mes"], "left_semi")
+        silver = silver.where(io.in_periods(periods))
     scope = network_scope(centres)
     master = gold.master_rows(dedup.with_fingerprint(dedup.distinct_rows(silver), rules), scope, rules)
     copies = dedup.ranked_copies(dedup.repeated_rows(silver), rules)
     quarantine = gold.quarantine_rows(dedup.quarantined_copies(copies, rules), scope, rules)
     if previous is not None:
-        kept = previous.join(periods, ["anio", "mes"], "left_anti")
+        kept = previous.where(~io.in_periods(periods))
         master = kept.withColumn("ROW_HASH", row_hash(rules)).unionByName(master)
         old_quarantine = io.read_latest_quarantine(ctx.spark, ctx.paths.quarantine)
         if old_quarantine is not None:
-            quarantine = old_quarantine.join(periods, ["anio", "mes"], "left_anti").unionByName(quarantine)
+            quarantine = old_quarantine.where(~io.in_periods(periods)).unionByName(quarantine)
     name = ctx.snapshot_name()
     io.write_quarantine(quarantine, ctx.paths.quarantine, name)
     snapshot = io.write_snapshot(gold.clustered(master), ctx.paths.master, name)
@@ -267,7 +267,8 @@ def incremental_run(ctx: RunContext, lines: DataFrame, files: DataFrame, centres
     else:
         changed = ingest.changed_inputs(files, manifest, ctx.rules).select("path")
         if not changed.isEmpty():
-            periods = ingest.periods_of_files(changed, ctx.rules).select("anio", "mes").distinct()
+            touched = ingest.periods_of_files(changed, ctx.rules).select("anio", "mes").distinct()
+            periods = [(r["anio"], r["mes"]) for r in touched.collect()]
             run_ingest(ctx, lines, files, only_paths=changed)
             run_conform(ctx, periods)
             run_publish(ctx, centres, periods)

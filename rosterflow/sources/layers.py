@@ -19,8 +19,10 @@ Hadoop-compatible URI shared by the cluster.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,6 +160,22 @@ class LayerPaths:
         return f"{self.root}/_stages/{run}/{stage}.done"
 
 
+Periods = list[tuple[int, int]]
+
+
+def in_periods(periods: Periods) -> Column:
+    """Whether a row belongs to one of the (anio, mes) periods; on a layer stored by period, only those are read."""
+    return reduce(or_, [(F.col("anio") == anio) & (F.col("mes") == mes) for anio, mes in periods], F.lit(False))
+
+
+def period_marks(spark: SparkSession, periods: Periods) -> DataFrame:
+    """An otherwise empty row for each period.
+
+    Overwriting partitions leaves alone those that get no rows, so a period that lost all of its rows is written with a mark.
+    """
+    return spark.createDataFrame(periods, "anio int, mes int")
+
+
 # --- raw layer ------------------------------------------------------------------
 
 def write_raw(raw: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
@@ -186,14 +204,15 @@ def read_raw(spark: SparkSession, path: str, rules: RosterRules = DEFAULT_RULES)
 
 # --- cleaned layer ----------------------------------------------------------------
 
-def write_clean(silver: DataFrame, path: str, periods: DataFrame | None = None) -> None:
+def write_clean(silver: DataFrame, path: str, periods: Periods | None = None) -> None:
     """Write the cleaned layer partitioned by period.
 
-    By default the whole layer is replaced; with ``periods`` (anio, mes) only those are, also if they have no rows
-    left: each gets a row without an ID, which readers skip.  A period goes to one task, or to several if it is large.
+    By default the whole layer is replaced; with ``periods`` only those are, also if they have no rows left: each gets a
+    row without an ID, which readers skip.  A period goes to one task, or to several if it is large.
     """
     if periods is not None:
-        silver = silver.unionByName(periods.select("anio", "mes", F.lit("").alias("RUN")), allowMissingColumns=True)
+        marks = period_marks(silver.sparkSession, periods).withColumn("RUN", F.lit(""))
+        silver = silver.unionByName(marks, allowMissingColumns=True)
     (
         silver.hint("rebalance", "anio", "mes")
         .write.mode("overwrite")
