@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import secrets
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from rosterflow.functions.dates import parse_date
 from rosterflow.functions.enrich import age_band
 from rosterflow.functions import text as text_rules
 from rosterflow.functions.enrich import row_hash
-from rosterflow.operators import audit, dedup, enrolment, gold, ingest, models, quality, release
+from rosterflow.operators import audit, dedup, enrolment, gold, ingest, models, persons, quality, release
 from rosterflow.operators import conform as conform_ops
 from rosterflow.operators.scope import NameList
 from rosterflow.plans import stages
 from rosterflow.plans.layers import RosterLayers
+from rosterflow.plans.releases import Releases
 from rosterflow.plans.stages import RunContext
 from rosterflow.session import shared_dir
 from rosterflow.sources import layers as io
@@ -222,6 +224,16 @@ def person_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrolment.person_current_state(_layers(spark, base_dir).master)
 
 
+def person_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One agreed record for each real person, however their ID was written."""
+    return persons.person_index(_layers(spark, base_dir).master)
+
+
+def settled_enrolments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One centre for each person and month, so that the centres' populations add up to the network's."""
+    return persons.settled_enrolments(_layers(spark, base_dir).master)
+
+
 def person_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every month into a new history table and return the versions of each person's centre, tier and status."""
     history = PersonHistory(spark, f"{_new_run(spark).paths.root}/history")
@@ -413,6 +425,33 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return io.read_latest_snapshot(spark, ctx.paths.master)
 
 
+def repaired_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the master and fill its missing birth dates and genders from each person's other months."""
+    _, ctx = _published(spark, base_dir)
+    return persons.repaired_master(io.read_latest_snapshot(spark, ctx.paths.master))
+
+
+# When the master was released.
+RELEASE_TIMES = (datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 4, 1))
+
+
+def release_all(layers: RosterLayers) -> tuple[Releases, DataFrame]:
+    """Release the master at each of RELEASE_TIMES from the files delivered by then; also return the totals of each."""
+    releases = Releases(layers.spark, _new_run(layers.spark).root, layers.centres)
+    totals = None
+    for time in RELEASE_TIMES:
+        delivered = layers.files.where(F.col("modified_at") < F.lit(str(time)).cast("timestamp_ntz"))
+        row = releases.publish(time, layers.lines, delivered)
+        totals = row if totals is None else totals.unionByName(row)
+    return releases, totals
+
+
+def master_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release the master as deliveries accumulate: totals of each release, and whether its snapshot is still kept."""
+    releases, totals = release_all(_layers(spark, base_dir))
+    return totals.withColumn("kept", F.col("snapshot").isin(releases.complete())).drop("snapshot")
+
+
 def cutoff_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load, conform and publish; return the rows of the yearly September extracts written."""
     _, ctx = _published(spark, base_dir)
