@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from html import unescape
 from html.entities import html5
+from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from rosterflow.llm.staging import Staging
 
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 _REFERENCE = re.compile(r"&(?:#(?:[0-9]+|[xX][0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
@@ -37,10 +39,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def address(url: Column) -> Column:
-    """The address as links are compared: scheme and host with A-Z in lower case, and no fragment."""
+    """The address as links are compared: scheme and host with A-Z in lower case, at least / as path, and no fragment."""
     start = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
     rest = F.regexp_replace(url.substr(F.length(start) + 1, F.length(url)), "#.*", "")
-    return F.concat(F.translate(start, _CAPITALS, _SMALL), rest)
+    root = F.when((start != "") & ~rest.startswith("/"), "/").otherwise("")
+    return F.concat(F.translate(start, _CAPITALS, _SMALL), root, rest)
 
 
 def _decoded(text: str) -> str:
@@ -48,19 +51,27 @@ def _decoded(text: str) -> str:
     return _REFERENCE.sub(lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), text)
 
 
-def decode_attribute(value: Column) -> Column:
-    """The value of an HTML attribute as browsers read it, with & for &amp; and the like."""
+def _resolved(url: str, base: str, target: str) -> str | None:
+    try:
+        return urljoin(urljoin(url, _decoded(base)), _decoded(target))
+    except ValueError:
+        return None
 
-    def run(column: pa.Array) -> pa.Array:
-        return pa.array([t and _decoded(t) for t in column.to_pylist()], pa.string())
 
-    return F.arrow_udf(run, "string")(value)
+def resolve(url: Column, base: Column, target: Column) -> Column:
+    """Where a link leads from url, as browsers read it; NULL if it is no address. base is the page's base element or empty."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(_resolved, *(c.to_pylist() for c in columns)), pa.string())
+
+    return F.arrow_udf(run, "string")(url, base, target)
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; both NULL if none does.
 
-    A rule is a host and the start of a path, such as example.com/shop/, and fits subdomains of the host too.
+    A rule is a host and the start of a path, such as example.com/shop/, and fits subdomains of the host too. Of equally
+    long rules the last counts.
     """
     rule = verdict = F.lit(None).cast("string")
     for text, decision in sorted(rules, key=lambda r: len(r[0])):
@@ -71,22 +82,18 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """url and target of the redirects and canonical links in the pages, both in the form that address gives."""
-    targets = F.array(
-        F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1),
-        F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1),
-    )
-    links = pages.where(F.col(html).rlike(r"(?i)canonical|http-equiv")).select(
-        address(F.col(url)).alias("url"), F.explode(targets).alias("target")
-    )
-    links = links.where("target != ''").select("url", decode_attribute(F.col("target")).alias("target"))
-    target = (
-        F.when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", r"^[^:]*:", 0), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.regexp_extract("url", r"^[^:]*://[^/?]*", 0), "target"))
-        .otherwise(F.concat(F.regexp_extract("url", r"^[^:]*://[^?]*/|^[^?]*", 0), "target"))
+    """url and target of all redirects and canonical links in the pages, both in the form that address gives."""
+
+    def targets(tag: str, value: str) -> Column:
+        return F.transform(F.regexp_extract_all(html, F.lit(tag), F.lit(0)), lambda found: F.regexp_extract(found, value, 1))
+
+    links = pages.where(F.col(url).isNotNull() & F.col(html).rlike(r"(?i)canonical|http-equiv")).select(
+        F.col(url).alias("url"),
+        F.regexp_extract(html, _BASE, 1).alias("base"),
+        F.explode(F.concat(targets(_CANONICAL, _HREF), targets(_REFRESH, _TARGET))).alias("target"),
     )
-    return links.select("url", address(target).alias("target"))
+    target = resolve(F.col("url"), F.col("base"), F.col("target"))
+    return links.where("target != ''").select(address(F.col("url")).alias("url"), address(target).alias("target"))
 
 
 def judge(

@@ -288,6 +288,45 @@ def test_links_meet_pages_in_any_case_of_scheme_and_host(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "block"}
 
 
+@pytest.mark.parametrize(
+    ("url", "html", "expected"),
+    [
+        ("http://a.com", '<link rel=canonical href="x.html">', {"http://a.com/x.html"}),
+        ("http://a.com/d/p?q=1", '<link rel=canonical href="?q=2">', {"http://a.com/d/p?q=2"}),
+        ("http://a.com/d/f/p", '<link rel=canonical href="../e">', {"http://a.com/d/e"}),
+        ("http://a.com/d", '<link rel=canonical href="http://B.net">', {"http://b.net/"}),
+        ("http://a.com/d", '<base href="/f/"><link rel=canonical href="e">', {"http://a.com/f/e"}),
+        ("http://a.com/d", '<link rel=canonical href="http://[b">', {None}),
+        (
+            "http://a.com", '<link rel=canonical href=1><LINK href=2 rel=canonical><meta http-equiv=refresh content="0;url=3">'
+            '<meta http-equiv=refresh content="0;url=4">', {f"http://a.com/{i}" for i in range(1, 5)},
+        ),
+    ],
+)
+def test_links_are_resolved_as_browsers_do(spark, url, html, expected):
+    pages = spark.createDataFrame([(url, html), (None, html), (url, None)], "url string, html string")
+    assert {r["target"] for r in url_rules.page_links(pages).collect()} == expected
+
+
+def test_host_path_and_longest_rule(spark):
+    draw = random.Random(8)
+    rules = [("net/", "block"), ("a.net/x/", "allow"), ("b.a.net/", "block"), ("org/x", "allow")]
+    pieces = ["http://", "A.net", "b.", "a.net", "org", "/", "x", "/x/", "?", "#", ":80", "É"]
+    urls = ["".join(draw.choices(pieces, k=draw.randrange(7))) for _ in range(400)] + [None, "http://a.net/x/", "http://B.a.net/x/1"]
+
+    def plain(url):
+        rest = (url or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        host = host.translate({c: c + 32 for c in range(65, 91)})
+        fits = [r for r in rules if f".{host}".endswith("." + r[0].split("/")[0]) and path.startswith(r[0][r[0].index("/") :])]
+        return host, path, *max(reversed(fits), key=lambda r: len(r[0]), default=(None, "allow"))
+
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id int, url string, html string")
+    found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge(pages, rules).collect()}
+    assert found == {i: plain(u) for i, u in enumerate(urls)}
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(700, 8)) * 0.3
