@@ -134,14 +134,18 @@ def run_publish(ctx: RunContext, centres: DataFrame, periods: io.Periods | None
 # --- audit ---------------------------------------------------------------------------------
 
 def audit_frame(ctx: RunContext, centres: DataFrame) -> DataFrame:
-    """The audit report of the written layers."""
+    """The audit report of the written layers; missing rows are looked for only in periods whose checksums differ."""
     raw = io.read_raw(ctx.spark, ctx.paths.raw, ctx.rules)
     silver = io.read_clean(ctx.spark, ctx.paths.clean)
     master = io.read_latest_snapshot(ctx.spark, ctx.paths.master)
     if master is None:
         raise FileNotFoundError(f"no complete master snapshot under {ctx.paths.master}")
     scope = network_scope(centres)
-    return audit.audit_report(raw, silver, master, scope, ctx.run_ts, ctx.user, ctx.host, ctx.rules)
+    quarantine = io.read_latest_quarantine(ctx.spark, ctx.paths.quarantine)
+    differing = audit.differing_periods(silver, master, quarantine, scope, ctx.rules).collect()
+    suspect = io.in_periods([(r["anio"], r["mes"]) for r in differing])
+    missing = audit.missing_rows(silver.where(suspect), master.where(suspect), scope, ctx.rules)
+    return audit.audit_report(raw, silver, master, scope, ctx.run_ts, ctx.user, ctx.host, ctx.rules, missing)
 
 
 def run_audit(ctx: RunContext, centres: DataFrame) -> DataFrame:

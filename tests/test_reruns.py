@@ -124,3 +124,16 @@ def test_stream_replaces_a_file_that_arrives_again(spark, centres):
     assert sorted(r["RUN"] for r in load.silver().collect()) == ["2", "2", "3", "4", "8"]
     assert [r["RUN"] for r in load.quarantine().collect()] == ["2"]
     assert sum(r["files"] for r in load.period_audit().collect()) == 4
+
+
+def test_audit_finds_rows_that_the_master_lost(spark, centres):
+    files = BEFORE | {"112024/e.txt": (0, ["5", "5", "6"])}
+    root = tempfile.mkdtemp(prefix="audit-")
+    run(spark, root, stages.full_run, *delivery(spark, files), centres)
+    missing = lambda: {
+        r["Periodo_Auditado"]: r["MISSING"] for r in run(spark, root, stages.audit_frame, centres).where("MISSING > 0").collect()
+    }
+    assert missing() == {}
+    master = io.read_latest_snapshot(spark, f"{root}/master")
+    io.write_snapshot(master.where("RUN NOT IN ('3', '5')"), f"{root}/master", "20250102_000000_001")
+    assert missing() == {"2023-09": 1, "2024-11": 2}
