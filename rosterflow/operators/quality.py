@@ -219,7 +219,9 @@ def recover_misspelt_centres(
         .withColumn("ROW_HASH", row_hash(rules))
     )
     latest = Window.partitionBy("ROW_HASH").orderBy(F.col("source_file").desc(), "written_as")
-    new = matched.join(master.select(row_hash(rules).alias("ROW_HASH")), "ROW_HASH", "left_anti")
+    # The size of the master's hashes is underestimated from its compressed input, so Spark might send them all to the driver.
+    published = master.select(row_hash(rules).alias("ROW_HASH")).hint("merge")
+    new = matched.join(published, "ROW_HASH", "left_anti")
     rows = new.withColumn("__copy", F.row_number().over(latest)).where("__copy = 1")
     return enrich(rows, network_scope(centres), rules).select(*MASTER_COLUMNS, "written_as", "matched_by")
 
