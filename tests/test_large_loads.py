@@ -37,3 +37,10 @@ def test_recovery_never_sends_the_master_to_the_driver(spark):
     found = quality.recover_misspelt_centres(rows, rows, centres)
     assert "SortMergeJoin" in next(line for line in plan(found).splitlines() if "LeftAnti" in line)
     assert [(r["NOMBRE_CENTRO"], r["matched_by"]) for r in found.collect()] == [("NORTE", "code")]
+
+
+def test_dates_use_their_text_once(spark):
+    assert str(parse_date(F.col("written"))).count("written") == 1
+    texts = ["5/3/1980", "05-03-1980", "1980-3-5", "5/3-1980", "31/02/1980", "0000-01-01", "1/1/0000", "1980", "1980-03-05T1", ""]
+    parsed = spark.createDataFrame([(t,) for t in texts], "d string").select(parse_date(F.col("d"))).collect()
+    assert [r[0] for r in parsed] == [dt.date(1980, 3, 5)] * 3 + [None] * 7
