@@ -44,3 +44,10 @@ def test_dates_use_their_text_once(spark):
     texts = ["5/3/1980", "05-03-1980", "1980-3-5", "5/3-1980", "31/02/1980", "0000-01-01", "1/1/0000", "1980", "1980-03-05T1", ""]
     parsed = spark.createDataFrame([(t,) for t in texts], "d string").select(parse_date(F.col("d"))).collect()
     assert [r[0] for r in parsed] == [dt.date(1980, 3, 5)] * 3 + [None] * 7
+
+
+def test_period_needs_no_search_through_the_path(spark):
+    assert "regexp_extract" not in str(period_from_path(F.col("p"), 2026))
+    paths = ["092024/a.txt", "x/2024-09/a.txt", "x092024/a.txt", "092024/x/a.txt", "092024", "202409/a.txt"]
+    frame = spark.createDataFrame([(p,) for p in paths], "p string").select(*period_from_path(F.col("p"), 2026))
+    assert [tuple(r) for r in frame.collect()] == [(2024, 9), (2024, 9), (2026, 0), (2026, 0), (2026, 0), (2409, 20)]
