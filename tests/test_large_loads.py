@@ -51,3 +51,7 @@ def test_period_needs_no_search_through_the_path(spark):
     paths = ["092024/a.txt", "x/2024-09/a.txt", "x092024/a.txt", "092024/x/a.txt", "092024", "202409/a.txt"]
     frame = spark.createDataFrame([(p,) for p in paths], "p string").select(*period_from_path(F.col("p"), 2026))
     assert [tuple(r) for r in frame.collect()] == [(2024, 9), (2024, 9), (2026, 0), (2026, 0), (2026, 0), (2409, 20)]
+
+
+def test_generated_methods_stay_short_enough_to_be_compiled(spark):
+    assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
