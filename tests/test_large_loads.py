@@ -55,3 +55,13 @@ def test_period_needs_no_search_through_the_path(spark):
 
 def test_generated_methods_stay_short_enough_to_be_compiled(spark):
     assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_copies_are_counted_without_the_rows_fields(spark):
+    rows = silver(spark, [("1", "a.txt"), ("1", "a.txt"), ("1", "b.txt"), ("2", "a.txt")])
+    counted = dedup.hashes_per_file(dedup.with_fingerprint(rows))
+    assert counted.columns == ["ROW_HASH", "anio", "mes", "source_file", "copies"]
+    ranked = dedup.rank_copies(counted)
+    assert dedup.duplicate_count(ranked).first()[0] == 2
+    by_file = {r["source_file"]: (r["quarantined"], r["survived"]) for r in dedup.copies_by_file(ranked).collect()}
+    assert by_file == {"a.txt": (2, 1), "b.txt": (0, 1)}
