@@ -65,3 +65,9 @@ def test_copies_are_counted_without_the_rows_fields(spark):
     assert dedup.duplicate_count(ranked).first()[0] == 2
     by_file = {r["source_file"]: (r["quarantined"], r["survived"]) for r in dedup.copies_by_file(ranked).collect()}
     assert by_file == {"a.txt": (2, 1), "b.txt": (0, 1)}
+
+
+def test_master_is_sorted_without_long_hashes(spark):
+    rows = io.MASTER_SCHEMA
+    master = spark.createDataFrame([], rows).withColumn("ROW_HASH", F.sha2("RUN", 256))
+    assert "sha2" not in plan(gold.clustered(master)) and gold.clustered(master).columns == list(MASTER_COLUMNS)
