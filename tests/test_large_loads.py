@@ -71,3 +71,12 @@ def test_master_is_sorted_without_long_hashes(spark):
     rows = io.MASTER_SCHEMA
     master = spark.createDataFrame([], rows).withColumn("ROW_HASH", F.sha2("RUN", 256))
     assert "sha2" not in plan(gold.clustered(master)) and gold.clustered(master).columns == list(MASTER_COLUMNS)
+
+
+def test_totals_come_from_the_audit(spark, scratch_dir, monkeypatch):
+    lines = spark.createDataFrame([("092024/a.txt", "1", "NORTE"), ("092024/a.txt", "1", "NORTE"), ("092024/a.txt", None, "SUR")], "source_path string, RUN string, NOMBRE_CENTRO string")
+    files = spark.createDataFrame([("092024/a.txt", 9, dt.datetime(2024, 10, 1))], "path string, size_bytes bigint, modified_at timestamp_ntz")
+    context = stages.RunContext(spark, scratch_dir, run_ts=dt.datetime(2025, 1, 1))
+    stages.full_run(context, lines, files, spark.createDataFrame([("1", "NORTE", True)], CENTRE))
+    monkeypatch.setattr(io, "read_raw", None)
+    assert tuple(stages.layer_totals(context).first()) == (3, 3, 3, 2, 1, 1, 0)
