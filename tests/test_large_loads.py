@@ -80,3 +80,21 @@ def test_totals_come_from_the_audit(spark, scratch_dir, monkeypatch):
     stages.full_run(context, lines, files, spark.createDataFrame([("1", "NORTE", True)], CENTRE))
     monkeypatch.setattr(io, "read_raw", None)
     assert tuple(stages.layer_totals(context).first()) == (3, 3, 3, 2, 1, 1, 0)
+
+
+@pytest.fixture()
+def separate_tasks(spark):
+    """Shuffles keep all their partitions, as they do when each holds much."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_stream_writes_a_period_in_one_piece(spark, scratch_dir, separate_tasks):
+    lines = spark.createDataFrame([("092024/a.txt", str(i), "NORTE") for i in range(50)], "source_path string, RUN string, NOMBRE_CENTRO string")
+    files = spark.createDataFrame([("092024/a.txt", 9, dt.datetime(2024, 10, 1))], "path string, size_bytes bigint, modified_at timestamp_ntz")
+    centres = spark.createDataFrame([("1", "NORTE", True)], CENTRE)
+    load = StreamingLoad(spark, scratch_dir, lambda p: lines.join(p, "source_path", "left_semi"), centres)
+    load.process_batch(files, 0)
+    assert load.master().count() == 50
+    assert {name: len(list(Path(scratch_dir, name).rglob("*.parquet"))) for name in ("copies", "master")} == {"copies": 1, "master": 1}
