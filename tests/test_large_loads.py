@@ -98,3 +98,22 @@ def test_stream_writes_a_period_in_one_piece(spark, scratch_dir, separate_tasks)
     load.process_batch(files, 0)
     assert load.master().count() == 50
     assert {name: len(list(Path(scratch_dir, name).rglob("*.parquet"))) for name in ("copies", "master")} == {"copies": 1, "master": 1}
+
+
+def test_stream_stores_many_files_together_and_reads_lines_once(spark, scratch_dir):
+    paths = [f"092024/{i}.txt" for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    schema = "source_path string, RUN string, NOMBRE_CENTRO string"
+    lines = spark.createDataFrame(spark.sparkContext.parallelize([(p, "1", "NORTE") for p in paths], 2).mapPartitions(counted), schema)
+    files = spark.createDataFrame([(p, 9, dt.datetime(2024, 10, 1)) for p in paths], "path string, size_bytes bigint, modified_at timestamp_ntz")
+    load = StreamingLoad(spark, scratch_dir, lambda p: lines.join(p, "source_path", "left_semi"), spark.createDataFrame([("1", "NORTE", True)], CENTRE))
+    load.process_batch(files, 0)
+    assert read.value == len(paths) == load.raw().count()
+    assert len(list(Path(scratch_dir, "raw").rglob("*.parquet"))) < len(paths)
+    assert [r["source_file"] for r in load.master().collect()] == ["9.txt"] and load.quarantine().count() == 39
