@@ -43,15 +43,20 @@ def fit_rejection_weights(train: DataFrame, label: Column, smoothing: float = 20
     Each weight is the value's smoothed log-odds minus the prior log-odds
     (naive Bayes on categorical fields); ``smoothing`` pseudo-rows at the
     prior rate shrink rare values toward the prior.
+
+    The counts behind the weights stay cached: the training rows are read once, and Spark knows how small the weights are.
+    It then joins them to the scored rows where those are, instead of sending all rows with a common value to one task.
     """
     labelled = train.withColumn("__y", label.cast("int"))
-    totals = labelled.agg(F.sum("__y").alias("pos"), F.count("*").alias("n")).first()
+    counts = _feature_rows(labelled, ["__y"]).groupBy("feature", "value").agg(
+        F.sum("__y").alias("pos"), F.count("*").alias("n")
+    ).persist()
+    # Every row counts once in each feature.
+    one = counts.where(F.col("feature") == next(iter(risk_features())))
+    totals = one.agg(F.sum("pos").alias("pos"), F.sum("n").alias("n")).first()
     pos, n = float(totals["pos"] or 0), float(totals["n"] or 0)
     rate = (pos + 1.0) / (n + 2.0)
     prior = math.log(rate / (1.0 - rate))
-    counts = _feature_rows(labelled, ["__y"]).groupBy("feature", "value").agg(
-        F.sum("__y").alias("pos"), F.count("*").alias("n")
-    )
     odds = (F.col("pos") + smoothing * rate) / (F.col("n") - F.col("pos") + smoothing * (1.0 - rate))
     weights = counts.select("feature", "value", (F.log(odds) - F.lit(prior)).alias("weight"))
     return weights, prior

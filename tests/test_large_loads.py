@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterflow.config import MASTER_COLUMNS, SILVER_COLUMNS
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.paths import period_from_path
-from rosterflow.operators import dedup, gold, quality
+from rosterflow.operators import dedup, gold, models, quality
 from rosterflow.plans import stages
 from rosterflow.session import prepare
 from rosterflow.sources import layers as io
@@ -117,3 +117,12 @@ def test_stream_stores_many_files_together_and_reads_lines_once(spark, scratch_d
     assert read.value == len(paths) == load.raw().count()
     assert len(list(Path(scratch_dir, "raw").rglob("*.parquet"))) < len(paths)
     assert [r["source_file"] for r in load.master().collect()] == ["9.txt"] and load.quarantine().count() == 39
+
+
+def test_risk_scores_leave_rows_with_a_common_value_where_they_are(spark):
+    fields = "ROW_HASH string, TRAMO string, GRUPO_ETARIO string, GENERO_NORMALIZADO string, NOMBRE_CENTRO string, FECHA_NACIMIENTO date"
+    master = spark.createDataFrame([(str(i), "A", "60+", "MUJER", "NORTE", None) for i in range(20)], fields)
+    weights, prior = models.fit_rejection_weights(master, F.col("ROW_HASH") < "15")
+    scored = models.score_rejection(master, weights, prior)
+    assert plan(scored).count("BroadcastHashJoin") == len(models.risk_features()) and "SortMergeJoin" not in plan(scored)
+    assert scored.count() == 20 and scored.select("p_rechazo").distinct().count() == 1
