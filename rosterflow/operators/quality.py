@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.config import DEFAULT_RULES, MASTER_COLUMNS, RosterRules
-from rosterflow.functions.dates import parse_date
+from rosterflow.functions.dates import parse_date, parse_trimmed_date
 from rosterflow.functions.enrich import gender_label, row_hash
 from rosterflow.functions.identity import expected_check_digit, id_body, id_body_unpadded, id_format
 from rosterflow.functions.text import normalize_text, strip_edge_spaces
@@ -55,15 +55,18 @@ def id_format_profile(aliased: DataFrame) -> DataFrame:
 def date_parse_failures(aliased: DataFrame, rules: RosterRules = DEFAULT_RULES) -> DataFrame:
     """Per kept file and date field: values missing and values present but unparseable."""
     kept = aliased.where(normalize_text(F.col(rules.canonical_fields[0])) != "")
-    fields = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("raw")) for f in rules.date_fields])
-    ).alias("d")
-    long = kept.select(*FILE_KEYS, fields).select(*FILE_KEYS, "d.field", "d.raw")
-    missing = F.col("raw").isNull() | (strip_edge_spaces(F.col("raw")) == "")
-    return long.groupBy(*FILE_KEYS, "field").agg(
-        F.count_if(missing).alias("missing"),
-        F.count_if(~missing & parse_date(F.col("raw")).isNull()).alias("unparseable"),
+    # A missing date is '' here, which has no date either.
+    texts = kept.select(*FILE_KEYS, *[strip_edge_spaces(F.coalesce(f, F.lit(""))).alias(f) for f in rules.date_fields])
+    found = texts.select(
+        *FILE_KEYS,
+        *[F.when(F.col(f) == "", "missing").when(parse_trimmed_date(F.col(f)).isNull(), "unparseable").alias(f) for f in rules.date_fields],
     )
+    counts = [
+        F.struct(F.lit(f).alias("field"), *[F.count_if(F.col(f) == fault).alias(fault) for fault in ("missing", "unparseable")])
+        for f in rules.date_fields
+    ]
+    files = found.groupBy(*FILE_KEYS).agg(F.array(*counts).alias("counts"))
+    return files.select(*FILE_KEYS, F.inline("counts"))
 
 
 def implausible_ages(aged: DataFrame, limit: int = 110) -> DataFrame:

@@ -46,6 +46,14 @@ def test_dates_use_their_text_once(spark):
     assert [r[0] for r in parsed] == [dt.date(1980, 3, 5)] * 3 + [None] * 7
 
 
+def test_date_faults_are_counted_without_a_row_for_each_date(spark):
+    fields = "RUN string, FECHA_NACIMIENTO string, FECHA_CORTE string, anio int, mes int, source_file string"
+    rows = [("1", " ", "31/02/2024", 2024, 9, "a.txt"), ("1", None, "1/2/2024", 2024, 9, "a.txt"), (" ", "x", "x", 2024, 9, "a.txt")]
+    found = quality.date_parse_failures(spark.createDataFrame(rows, fields))
+    assert plan(found).index("Generate") < plan(found).index("Aggregate")
+    assert sorted(tuple(r)[3:] for r in found.collect()) == [("FECHA_CORTE", 0, 1), ("FECHA_NACIMIENTO", 2, 0)]
+
+
 def test_period_needs_no_search_through_the_path(spark):
     assert "regexp_extract" not in str(period_from_path(F.col("p"), 2026))
     paths = ["092024/a.txt", "x/2024-09/a.txt", "x092024/a.txt", "092024/x/a.txt", "092024", "202409/a.txt"]
