@@ -65,6 +65,20 @@ def test_generated_methods_stay_short_enough_to_be_compiled(spark):
     assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
 
 
+def test_files_of_the_raw_layer_are_listed_without_a_task_for_each(spark, scratch_dir):
+    fields = io.raw_schema().fieldNames()
+    row = {"RUN": "1", "anio": 2024, "mes": 9}
+    raw = spark.createDataFrame([tuple(({**row, "source_file": f"{i}.txt"}).get(c) for c in fields) for i in range(40)], io.raw_schema())
+    io.write_raw(raw.coalesce(1), f"{scratch_dir}/raw")
+    context = spark.sparkContext
+    prepare(spark)
+    context.setJobGroup("listing", "read the raw layer")
+    stored = io.read_raw(spark, f"{scratch_dir}/raw")
+    started = context.statusTracker().getJobIdsForGroup("listing")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not started and stored.count() == 40
+
+
 def test_copies_are_counted_without_the_rows_fields(spark):
     rows = silver(spark, [("1", "a.txt"), ("1", "a.txt"), ("1", "b.txt"), ("2", "a.txt")])
     counted = dedup.hashes_per_file(dedup.with_fingerprint(rows))
