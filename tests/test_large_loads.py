@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rosterflow.config import MASTER_COLUMNS, SILVER_COLUMNS
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.paths import period_from_path
-from rosterflow.operators import dedup, gold, models, quality
+from rosterflow.functions.text import normalize_text, strip_column_spaces
+from rosterflow.operators import conform, dedup, gold, models, quality
 from rosterflow.plans import stages
 from rosterflow.session import prepare
 from rosterflow.sources import layers as io
@@ -79,6 +80,13 @@ def test_files_of_the_raw_layer_are_listed_without_a_task_for_each(spark, scratc
     assert not started and stored.count() == 40
 
 
+def test_ascii_text_is_trimmed_without_the_set_of_spaces(spark):
+    assert "octet_length" in plan(conform.clean_fields(spark.createDataFrame([], io.raw_schema()).transform(conform.coalesce_aliases)))
+    values = [" a b ", "\u00a0\u00e1 b\u3000 ", "a\u00a0", "\ta ", "\u00a0 ", " ", "", "\u00df "]
+    found = spark.createDataFrame([(v,) for v in values], "v string").select(F.upper(strip_column_spaces("v")), normalize_text(F.col("v"))).collect()
+    assert [r[0] for r in found] == [r[1] for r in found] == ["A B", "\u00c1 B", "A", "\tA", "", "", "", "SS"]
+
+
 def test_copies_are_counted_without_the_rows_fields(spark):
     rows = silver(spark, [("1", "a.txt"), ("1", "a.txt"), ("1", "b.txt"), ("2", "a.txt")])
     counted = dedup.hashes_per_file(dedup.with_fingerprint(rows))
