@@ -12,7 +12,8 @@ from rosterflow.config import MASTER_COLUMNS, SILVER_COLUMNS
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.paths import period_from_path
 from rosterflow.functions.text import normalize_text, strip_column_spaces
-from rosterflow.operators import conform, dedup, gold, models, quality
+from rosterflow.operators import audit, conform, dedup, gold, models, quality
+from rosterflow.operators.scope import network_scope
 from rosterflow.plans import stages
 from rosterflow.session import prepare
 from rosterflow.sources import layers as io
@@ -87,6 +88,17 @@ def test_ascii_text_is_trimmed_without_the_set_of_spaces(spark):
     assert [r[0] for r in found] == [r[1] for r in found] == ["A B", "\u00c1 B", "A", "\tA", "", "", "", "SS"]
 
 
+def test_audit_compares_periods_without_long_hashes(spark):
+    day = dt.date(2024, 9, 30)
+    rows = silver(spark, [("1", "a.txt"), ("2", "a.txt")]).withColumns({"NOMBRE_CENTRO": F.lit("NORTE"), "FECHA_NACIMIENTO": F.lit(day), "FECHA_CORTE": F.lit(None).cast("date")})
+    swapped = rows.withColumns({"FECHA_NACIMIENTO": F.lit(None).cast("date"), "FECHA_CORTE": F.lit(day)})
+    scope = network_scope(spark.createDataFrame([("1", "NORTE", True)], CENTRE))
+    held = rows.where("RUN = '2'").withColumn("DSM_TCO", F.lit("SI"))
+    same = audit.differing_periods(rows, rows.where("RUN = '1'"), held, scope)
+    assert "sha2" not in plan(same) and same.isEmpty()
+    assert audit.differing_periods(rows, swapped.where("RUN = '1'"), held, scope).count() == 1
+
+
 def test_copies_are_counted_without_the_rows_fields(spark):
     rows = silver(spark, [("1", "a.txt"), ("1", "a.txt"), ("1", "b.txt"), ("2", "a.txt")])
     counted = dedup.hashes_per_file(dedup.with_fingerprint(rows))
